@@ -63,3 +63,29 @@ def recent(fact: DataFrame, as_of, days: int = 3) -> DataFrame:
     """
     cutoff = F.to_timestamp(F.date_sub(F.lit(as_of).cast("date"), days))
     return fact.where(F.col("actual_timestamp_utc") >= cutoff)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating what the staging models and the fact return. Instants are
+# returned as naive UTC timestamps.
+STG_MOVEMENTS_SQL = """
+SELECT event_type, timezone('UTC', actual_timestamp) AS actual_timestamp_utc, event_source,
+       train_id, variation_status, toc_id
+FROM movements
+"""
+
+STG_COMPANIES_SQL = "SELECT toc_id, company_name FROM operating_companies"
+
+FACT_MOVEMENTS_SQL = f"""
+SELECT m.event_type, m.actual_timestamp_utc, m.event_source, m.train_id, m.variation_status, m.toc_id,
+       c.company_name
+FROM ({STG_MOVEMENTS_SQL}) m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id
+"""
+
+
+def recent_sql(as_of: str, days: int) -> str:
+    """Reference SQL for the fact rows of the recent window."""
+    return f"""
+SELECT * FROM ({FACT_MOVEMENTS_SQL}) f
+WHERE CAST(f.actual_timestamp_utc AS DATE) >= DATE '{as_of}' - INTERVAL {int(days)} DAY
+"""

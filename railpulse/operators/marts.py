@@ -24,8 +24,13 @@ ON_TIME = "ON TIME"
 EARLY = "EARLY"
 OFF_ROUTE = "OFF ROUTE"
 
-_status = F.col("variation_status")
-_ts = F.col("actual_timestamp_utc")
+
+def _status() -> F.Column:
+    return F.col("variation_status")
+
+
+def _ts() -> F.Column:
+    return F.col("actual_timestamp_utc")
 
 
 def _top(df: DataFrame, count_col: str, key: str, k: int) -> DataFrame:
@@ -39,7 +44,7 @@ def _ranked(top: DataFrame, count_col: str, key: str) -> DataFrame:
 
 
 def status_counts_by(fact: DataFrame, key: str, status: str, count_col: str) -> DataFrame:
-    return fact.where(_status == status).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    return fact.where(_status() == status).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def top_late_company(fact: DataFrame, as_of, days: int = 3) -> DataFrame:
@@ -82,8 +87,8 @@ def top_k_off_route_trains(fact: DataFrame, k: int = 10) -> DataFrame:
 def late_by_hour(fact: DataFrame) -> DataFrame:
     """LATE records per UTC date and hour label 'HH:00:00'; NULL times form one NULL row."""
     return (
-        fact.where(_status == LATE)
-        .groupBy(F.to_date(_ts).alias("actual_date"), hour_label(_ts).alias("actual_hour"))
+        fact.where(_status() == LATE)
+        .groupBy(F.to_date(_ts()).alias("actual_date"), hour_label(_ts()).alias("actual_hour"))
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
 
@@ -108,8 +113,8 @@ def peak_late_hour(fact: DataFrame) -> DataFrame:
 def peak_late_hour_by_company(fact: DataFrame) -> DataFrame:
     """For each company and UTC date, the hour with the most LATE records."""
     counts = (
-        fact.where((_status == LATE) & _ts.isNotNull())
-        .groupBy("company_name", F.to_date(_ts).alias("actual_date"), hour_label(_ts).alias("actual_hour"))
+        fact.where((_status() == LATE) & _ts().isNotNull())
+        .groupBy("company_name", F.to_date(_ts()).alias("actual_date"), hour_label(_ts()).alias("actual_hour"))
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
     return _first_per(counts, ["company_name", "actual_date"]).select(
@@ -123,7 +128,7 @@ def never_late_trains(fact: DataFrame) -> DataFrame:
     A NULL status excludes the pair, as three-valued ``NOT IN`` would. The
     test is a fixed-size counter per group rather than a list of statuses.
     """
-    bad = _status.isNull() | _status.isin(LATE, OFF_ROUTE)
+    bad = _status().isNull() | _status().isin(LATE, OFF_ROUTE)
     return (
         fact.groupBy("train_id", "company_name")
         .agg(F.count_if(bad).alias("_bad"))
@@ -149,9 +154,9 @@ def train_status_history(fact: DataFrame) -> DataFrame:
     )
     grouped = per_status.groupBy("train_id", "company_name").agg(
         F.sort_array(
-            F.collect_list(F.when(_status.isNotNull(), F.struct(_status.alias("s"), F.col("n").alias("n"))))
+            F.collect_list(F.when(_status().isNotNull(), F.struct(_status().alias("s"), F.col("n").alias("n"))))
         ).alias("_runs"),
-        F.sum(F.when(_status.isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_status_count"),
+        F.sum(F.when(_status().isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_status_count"),
         F.sum("n").alias("record_count"),
     )
     statuses = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["s"], r["n"].cast("int"))))
@@ -185,9 +190,9 @@ def approx_distinct_trains_by_company(fact: DataFrame, rsd: float = 0.01) -> Dat
 def company_late_share_rank(fact: DataFrame, top: int = 3) -> DataFrame:
     """Each UTC day, the ``top`` companies with the highest share of LATE records."""
     daily = (
-        fact.where(_ts.isNotNull())
-        .groupBy(F.to_date(_ts).alias("actual_date"), "company_name")
-        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status == LATE).alias("_late"))
+        fact.where(_ts().isNotNull())
+        .groupBy(F.to_date(_ts()).alias("actual_date"), "company_name")
+        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status() == LATE).alias("_late"))
         .withColumn("late_share", F.col("_late") / F.col("record_count"))
     )
     order = Window.partitionBy("actual_date").orderBy(
@@ -198,3 +203,119 @@ def company_late_share_rank(fact: DataFrame, top: int = 3) -> DataFrame:
         .where(F.col("rank") <= top)
         .select("actual_date", F.col("rank").cast("int"), "company_name", "late_share", "record_count")
     )
+
+
+# Reference SQL (DuckDB dialect) for the marts, over the fact of
+# ``facts.FACT_MOVEMENTS_SQL``; parameterised ones are functions.
+def _with_fact(body: str) -> str:
+    from railpulse.operators.facts import FACT_MOVEMENTS_SQL
+
+    return f"WITH fact AS ({FACT_MOVEMENTS_SQL})\n{body}"
+
+
+def _with_recent(body: str, as_of: str, days: int) -> str:
+    from railpulse.operators.facts import recent_sql
+
+    return f"WITH fact AS ({recent_sql(as_of, days)})\n{body}"
+
+
+def top_late_company_sql(as_of: str, days: int) -> str:
+    return _with_recent(
+        """SELECT company_name, 'LATE' AS variation_status, count(*) AS number_of_records
+FROM fact WHERE variation_status = 'LATE' GROUP BY company_name
+ORDER BY number_of_records DESC, company_name ASC NULLS LAST LIMIT 1""",
+        as_of,
+        days,
+    )
+
+
+def top_on_time_company_sql(as_of: str, days: int) -> str:
+    return _with_recent(
+        """SELECT company_name, 'ON TIME' AS variation_status, count(*) AS record_count
+FROM fact WHERE variation_status = 'ON TIME' GROUP BY company_name
+ORDER BY record_count DESC, company_name ASC NULLS LAST LIMIT 1""",
+        as_of,
+        days,
+    )
+
+
+def top_k_late_companies_sql(as_of: str, days: int, k: int) -> str:
+    return _with_recent(
+        f"""SELECT CAST(row_number() OVER (ORDER BY number_of_records DESC, company_name ASC NULLS LAST) AS INTEGER)
+       AS rank, company_name, number_of_records
+FROM (SELECT company_name, count(*) AS number_of_records FROM fact WHERE variation_status = 'LATE'
+      GROUP BY company_name)
+QUALIFY rank <= {int(k)}""",
+        as_of,
+        days,
+    )
+
+
+TOP_OFF_ROUTE_TRAIN_SQL = _with_fact(
+    """SELECT train_id, count(*) AS record_count FROM fact WHERE variation_status = 'OFF ROUTE'
+GROUP BY train_id ORDER BY record_count DESC, train_id ASC NULLS LAST LIMIT 1"""
+)
+
+
+def top_k_off_route_trains_sql(k: int) -> str:
+    return _with_fact(
+        f"""SELECT CAST(row_number() OVER (ORDER BY record_count DESC, train_id ASC NULLS LAST) AS INTEGER) AS rank,
+       train_id, record_count
+FROM (SELECT train_id, count(*) AS record_count FROM fact WHERE variation_status = 'OFF ROUTE' GROUP BY train_id)
+QUALIFY rank <= {int(k)}"""
+    )
+
+
+LATE_BY_HOUR_SQL = _with_fact(
+    """SELECT CAST(actual_timestamp_utc AS DATE) AS actual_date, strftime(actual_timestamp_utc, '%H:00:00') AS actual_hour,
+       count(*) AS record_count
+FROM fact WHERE variation_status = 'LATE' GROUP BY 1, 2"""
+)
+
+PEAK_LATE_HOUR_SQL = _with_fact(
+    """SELECT actual_date, actual_hour, 'LATE' AS variation_status, record_count FROM (
+  SELECT CAST(actual_timestamp_utc AS DATE) AS actual_date, strftime(actual_timestamp_utc, '%H:00:00') AS actual_hour,
+         count(*) AS record_count
+  FROM fact WHERE variation_status = 'LATE' GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY actual_date ORDER BY record_count DESC, actual_hour ASC NULLS LAST) = 1"""
+)
+
+PEAK_LATE_HOUR_BY_COMPANY_SQL = _with_fact(
+    """SELECT company_name, actual_date, actual_hour, record_count FROM (
+  SELECT company_name, CAST(actual_timestamp_utc AS DATE) AS actual_date,
+         strftime(actual_timestamp_utc, '%H:00:00') AS actual_hour, count(*) AS record_count
+  FROM fact WHERE variation_status = 'LATE' AND actual_timestamp_utc IS NOT NULL GROUP BY 1, 2, 3)
+QUALIFY row_number() OVER (PARTITION BY company_name, actual_date ORDER BY record_count DESC, actual_hour ASC) = 1"""
+)
+
+NEVER_LATE_TRAINS_SQL = _with_fact(
+    """SELECT train_id, company_name FROM fact GROUP BY train_id, company_name
+HAVING count(*) FILTER (WHERE variation_status IS NULL OR variation_status IN ('LATE', 'OFF ROUTE')) = 0"""
+)
+
+COMPANY_STATUS_COUNTS_SQL = _with_fact(
+    "SELECT company_name, variation_status, count(*) AS record_count FROM fact GROUP BY 1, 2"
+)
+
+TRAIN_STATUS_HISTORY_SQL = _with_fact(
+    """SELECT train_id, company_name,
+       coalesce(list_sort(list(variation_status) FILTER (WHERE variation_status IS NOT NULL)), []) AS statuses,
+       count(*) FILTER (WHERE variation_status IS NULL) AS null_status_count, count(*) AS record_count
+FROM fact GROUP BY 1, 2"""
+)
+
+DISTINCT_TRAINS_BY_COMPANY_SQL = _with_fact(
+    """SELECT company_name, variation_status, count(DISTINCT train_id) AS train_count, count(*) AS record_count
+FROM fact GROUP BY 1, 2"""
+)
+
+COMPANY_LATE_SHARE_RANK_SQL = _with_fact(
+    """SELECT actual_date, CAST(rank AS INTEGER) AS rank, company_name, late_share, record_count FROM (
+  SELECT actual_date, company_name, late_share, record_count,
+         row_number() OVER (PARTITION BY actual_date
+                            ORDER BY late_share DESC, record_count DESC, company_name ASC NULLS LAST) AS rank
+  FROM (SELECT CAST(actual_timestamp_utc AS DATE) AS actual_date, company_name, count(*) AS record_count,
+               count(*) FILTER (WHERE variation_status = 'LATE') / count(*) AS late_share
+        FROM fact WHERE actual_timestamp_utc IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3"""
+)

@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.marts import EARLY, LATE, OFF_ROUTE, ON_TIME
 
-_status = F.col("variation_status")
-_ts = F.col("actual_timestamp_utc")
+
+def _status() -> F.Column:
+    return F.col("variation_status")
+
+
+def _ts() -> F.Column:
+    return F.col("actual_timestamp_utc")
 
 
 def punctuality_measures() -> list[Column]:
     """The headline counts, computed in one pass with fixed-size state."""
     return [
         F.count(F.lit(1)).alias("record_count"),
-        F.count_if(_status == LATE).alias("late_count"),
-        F.count_if(_status == ON_TIME).alias("on_time_count"),
-        F.count_if(_status == EARLY).alias("early_count"),
-        F.count_if(_status == OFF_ROUTE).alias("off_route_count"),
+        F.count_if(_status() == LATE).alias("late_count"),
+        F.count_if(_status() == ON_TIME).alias("on_time_count"),
+        F.count_if(_status() == EARLY).alias("early_count"),
+        F.count_if(_status() == OFF_ROUTE).alias("off_route_count"),
     ]
 
 
@@ -48,7 +53,7 @@ def company_punctuality(fact: DataFrame) -> DataFrame:
 def daily_punctuality(fact: DataFrame) -> DataFrame:
     """The headline figures per UTC day; NULL times form a NULL-date row."""
     return (
-        fact.groupBy(F.to_date(_ts).alias("actual_date"))
+        fact.groupBy(F.to_date(_ts()).alias("actual_date"))
         .agg(*punctuality_measures())
         .withColumn("pct_on_time", _pct("on_time_count", "record_count"))
     )
@@ -57,12 +62,12 @@ def daily_punctuality(fact: DataFrame) -> DataFrame:
 def company_daily_punctuality(fact: DataFrame) -> DataFrame:
     """Records, LATE, ON TIME and percentage on time per (company, UTC day); NULL times ignored."""
     return (
-        fact.where(_ts.isNotNull())
-        .groupBy("company_name", F.to_date(_ts).alias("actual_date"))
+        fact.where(_ts().isNotNull())
+        .groupBy("company_name", F.to_date(_ts()).alias("actual_date"))
         .agg(
             F.count(F.lit(1)).alias("record_count"),
-            F.count_if(_status == LATE).alias("late_count"),
-            F.count_if(_status == ON_TIME).alias("on_time_count"),
+            F.count_if(_status() == LATE).alias("late_count"),
+            F.count_if(_status() == ON_TIME).alias("on_time_count"),
         )
         .withColumn("pct_on_time", _pct("on_time_count", "record_count"))
     )
@@ -71,7 +76,7 @@ def company_daily_punctuality(fact: DataFrame) -> DataFrame:
 def status_timeseries(fact: DataFrame, grain: str = "hour") -> DataFrame:
     """Records per (time bucket, status); buckets are UTC ``grain`` starts, empty ones absent."""
     return fact.groupBy(
-        F.date_trunc(grain, _ts).alias("bucket_start"), "variation_status"
+        F.date_trunc(grain, _ts()).alias("bucket_start"), "variation_status"
     ).agg(F.count(F.lit(1)).alias("record_count"))
 
 
@@ -100,6 +105,52 @@ def location_late_counts(movements: DataFrame) -> DataFrame:
     """Records, LATE records and LATE percentage per reporting location code (no company join)."""
     return (
         movements.groupBy("loc_stanox")
-        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status == LATE).alias("late_count"))
+        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status() == LATE).alias("late_count"))
         .withColumn("pct_late", _pct("late_count", "record_count"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the dashboard figures over the fact.
+_MEASURES_SQL = """count(*) AS record_count,
+       count(*) FILTER (WHERE variation_status = 'LATE') AS late_count,
+       count(*) FILTER (WHERE variation_status = 'ON TIME') AS on_time_count,
+       count(*) FILTER (WHERE variation_status = 'EARLY') AS early_count,
+       count(*) FILTER (WHERE variation_status = 'OFF ROUTE') AS off_route_count,
+       100.0 * count(*) FILTER (WHERE variation_status = 'ON TIME') / nullif(count(*), 0) AS pct_on_time"""
+
+
+def _with_fact(body: str) -> str:
+    from railpulse.operators.facts import FACT_MOVEMENTS_SQL
+
+    return f"WITH fact AS ({FACT_MOVEMENTS_SQL})\n{body}"
+
+
+KPI_SUMMARY_SQL = _with_fact(f"SELECT {_MEASURES_SQL} FROM fact")
+COMPANY_PUNCTUALITY_SQL = _with_fact(f"SELECT company_name, {_MEASURES_SQL} FROM fact GROUP BY 1")
+DAILY_PUNCTUALITY_SQL = _with_fact(
+    f"SELECT CAST(actual_timestamp_utc AS DATE) AS actual_date, {_MEASURES_SQL} FROM fact GROUP BY 1"
+)
+COMPANY_DAILY_PUNCTUALITY_SQL = _with_fact(
+    """SELECT company_name, CAST(actual_timestamp_utc AS DATE) AS actual_date, count(*) AS record_count,
+       count(*) FILTER (WHERE variation_status = 'LATE') AS late_count,
+       count(*) FILTER (WHERE variation_status = 'ON TIME') AS on_time_count,
+       100.0 * count(*) FILTER (WHERE variation_status = 'ON TIME') / count(*) AS pct_on_time
+FROM fact WHERE actual_timestamp_utc IS NOT NULL GROUP BY 1, 2"""
+)
+STATUS_TIMESERIES_SQL = _with_fact(
+    """SELECT date_trunc('hour', actual_timestamp_utc) AS bucket_start, variation_status, count(*) AS record_count
+FROM fact GROUP BY 1, 2"""
+)
+EVENT_SOURCE_BREAKDOWN_SQL = _with_fact(
+    """SELECT event_source, count(*) AS record_count, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM fact GROUP BY 1"""
+)
+EVENT_TYPE_BREAKDOWN_SQL = _with_fact(
+    """SELECT event_type, count(*) AS record_count, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM fact GROUP BY 1"""
+)
+LOCATION_LATE_COUNTS_SQL = """
+SELECT loc_stanox, count(*) AS record_count, count(*) FILTER (WHERE variation_status = 'LATE') AS late_count,
+       100.0 * count(*) FILTER (WHERE variation_status = 'LATE') / count(*) AS pct_late
+FROM movements GROUP BY 1
+"""

@@ -166,3 +166,57 @@ def source_freshness(movements: DataFrame, as_of, warn_after_s: int = 3600, erro
         .when(F.col("age_seconds") <= error_after_s, F.lit("warn"))
         .otherwise(F.lit("error")),
     )
+
+
+# Reference SQL (DuckDB dialect) for the checks that scan data.
+DQ_NOT_NULL_SQL = """
+SELECT table_name, column_name, failures, failures = 0 AS passed FROM (
+  SELECT 'stg_movements' AS table_name, 'event_type' AS column_name, count(*) FILTER (WHERE event_type IS NULL) AS failures FROM movements
+  UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', count(*) FILTER (WHERE actual_timestamp IS NULL) FROM movements
+  UNION ALL SELECT 'stg_movements', 'variation_status', count(*) FILTER (WHERE variation_status IS NULL) FROM movements
+  UNION ALL SELECT 'stg_movements', 'train_id', count(*) FILTER (WHERE train_id IS NULL) FROM movements
+  UNION ALL SELECT 'stg_movements', 'toc_id', count(*) FILTER (WHERE toc_id IS NULL) FROM movements
+  UNION ALL SELECT 'stg_operating_companies', 'toc_id', count(*) FILTER (WHERE toc_id IS NULL) FROM operating_companies
+  UNION ALL SELECT 'stg_operating_companies', 'company_name', count(*) FILTER (WHERE company_name IS NULL)
+            FROM operating_companies)
+"""
+
+DQ_ACCEPTED_VALUES_SQL = """
+SELECT 'event_type' AS column_name, event_type AS value, count(*) AS failures FROM movements
+WHERE event_type IS NOT NULL AND event_type NOT IN ('ARRIVAL', 'DEPARTURE') GROUP BY 1, 2
+UNION ALL
+SELECT 'variation_status', variation_status, count(*) FROM movements
+WHERE variation_status IS NOT NULL AND variation_status NOT IN ('ON TIME', 'LATE', 'EARLY', 'OFF ROUTE') GROUP BY 1, 2
+"""
+
+DQ_UNIQUE_SQL = """
+SELECT toc_id, count(*) AS occurrences FROM operating_companies WHERE toc_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+DQ_REPORT_SQL = f"""
+SELECT table_name, column_name, 'not_null' AS check_name, failures, passed FROM ({DQ_NOT_NULL_SQL})
+UNION ALL
+SELECT 'stg_movements', 'event_type', 'accepted_values', count(*) FILTER (WHERE event_type IS NOT NULL
+       AND event_type NOT IN ('ARRIVAL', 'DEPARTURE')), NULL FROM movements
+UNION ALL
+SELECT 'stg_movements', 'variation_status', 'accepted_values', count(*) FILTER (WHERE variation_status IS NOT NULL
+       AND variation_status NOT IN ('ON TIME', 'LATE', 'EARLY', 'OFF ROUTE')), NULL FROM movements
+UNION ALL
+SELECT 'stg_operating_companies', 'toc_id', 'unique', coalesce(sum(occurrences), 0), NULL FROM ({DQ_UNIQUE_SQL})
+UNION ALL SELECT 'stg_movements', 'event_type', 'expect_column_to_exist', 0, NULL
+UNION ALL SELECT 'stg_movements', 'event_type', 'expect_column_values_to_be_of_type', 0, NULL
+UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', 'expect_column_to_exist', 0, NULL
+UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', 'expect_column_values_to_be_of_type', 0, NULL
+"""
+
+def source_freshness_sql(as_of: str) -> str:
+    return f"""
+SELECT timezone('UTC', max(actual_timestamp)) AS max_loaded_at,
+       epoch(TIMESTAMP '{as_of}') - epoch(timezone('UTC', max(actual_timestamp))) AS age_seconds,
+       CASE WHEN max(actual_timestamp) IS NULL THEN 'error'
+            WHEN epoch(TIMESTAMP '{as_of}') - epoch(timezone('UTC', max(actual_timestamp))) <= 3600 THEN 'pass'
+            WHEN epoch(TIMESTAMP '{as_of}') - epoch(timezone('UTC', max(actual_timestamp))) <= 7200 THEN 'warn'
+            ELSE 'error' END AS status
+FROM movements
+"""
