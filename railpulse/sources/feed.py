@@ -55,12 +55,12 @@ def frame_message_counts(frames: DataFrame) -> DataFrame:
     )
 
 
-def movement_messages(frames: DataFrame) -> DataFrame:
-    """Type-0003 messages only: frame, position and the body fields as text."""
+def movement_messages(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type-0003 messages only: frame, position, the ``keep`` columns and the body fields as text."""
     return (
         explode_frames(frames)
         .where(F.col("msg_type") == MOVEMENT_TYPE)
-        .select("frame_id", "msg_index", F.from_json("body", MOVEMENT_TEXT).alias("m"))
+        .select("frame_id", "msg_index", *keep, F.from_json("body", MOVEMENT_TEXT).alias("m"))
     )
 
 
@@ -71,9 +71,11 @@ def _field(name: str) -> Column:
     return raw.alias(name)
 
 
-def normalize_movements(frames: DataFrame) -> DataFrame:
+def normalize_movements(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each movement message as the 29-field record: empty or absent fields NULL, times as London text."""
-    return movement_messages(frames).select("frame_id", "msg_index", *[_field(f) for f in MOVEMENT_FIELDS])
+    return movement_messages(frames, keep).select(
+        "frame_id", "msg_index", *keep, *[_field(f) for f in MOVEMENT_FIELDS]
+    )
 
 
 def epoch_to_instant(frames: DataFrame) -> DataFrame:
@@ -93,9 +95,9 @@ def movement_json(fields: list[Column] | None = None) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def feed_to_topic(frames: DataFrame) -> DataFrame:
+def feed_to_topic(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One keyless topic message per movement message: frame, position and JSON ``value``."""
-    return normalize_movements(frames).select("frame_id", "msg_index", movement_json().alias("value"))
+    return normalize_movements(frames, keep).select("frame_id", "msg_index", *keep, movement_json().alias("value"))
 
 
 def frame_message_types(frames: DataFrame) -> DataFrame:
