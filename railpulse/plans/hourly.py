@@ -14,6 +14,8 @@ hint sizes the files of busy and quiet hours alike.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +101,7 @@ def load_hours(spark: SparkSession, processed_root: str, table: str, location: s
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(in_own_hour()).alias("rows_loaded"),
     ).withColumn("rows_left_out", F.col("rows_read") - F.col("rows_loaded"))
-    write_hours(audit, f"{location.rstrip('/')}_audit")
-    return read_audit(spark, f"{location.rstrip('/')}_audit")
+    return keep_audit(spark, audit, f"{location.rstrip('/')}_audit")
 
 
 def clear_hour(spark: SparkSession, table: str, dt: str, hour: str) -> None:
@@ -153,9 +154,18 @@ def run_hours(
         processed = read_processed(spark, processed_root, hours)
     _load_frame(spark, processed, table, location)
     audit = raw_audit(read_raw_zone(spark, raw_root, hours))
-    audit_root = f"{location.rstrip('/')}_run_audit"
-    write_hours(audit, audit_root)
-    return read_audit(spark, audit_root)
+    return keep_audit(spark, audit, f"{location.rstrip('/')}_run_audit")
+
+
+def keep_audit(spark: SparkSession, audit: DataFrame, root: str) -> DataFrame:
+    """Write one run's audit (one row per hour, a small table) under ``root`` and read it back.
+
+    Each run gets its own folder, so the audit history of every load is kept
+    and a rerun adds a new record instead of rewriting an old one.
+    """
+    path = f"{root}/run={uuid.uuid4().hex}"
+    audit.coalesce(1).write.mode("overwrite").parquet(path)
+    return read_audit(spark, path)
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
