@@ -195,21 +195,23 @@ GROUP BY 1 HAVING count(*) > 1
 """
 
 DQ_REPORT_SQL = f"""
-SELECT table_name, column_name, 'not_null' AS check_name, failures, passed FROM ({DQ_NOT_NULL_SQL})
-UNION ALL
-SELECT 'stg_movements', 'event_type', 'accepted_values', count(*) FILTER (WHERE event_type IS NOT NULL
-       AND event_type NOT IN ('ARRIVAL', 'DEPARTURE')), NULL FROM movements
-UNION ALL
-SELECT 'stg_movements', 'variation_status', 'accepted_values', count(*) FILTER (WHERE variation_status IS NOT NULL
-       AND variation_status NOT IN ('ON TIME', 'LATE', 'EARLY', 'OFF ROUTE')), NULL FROM movements
-UNION ALL
-SELECT 'stg_operating_companies', 'toc_id', 'unique', coalesce(sum(occurrences), 0), NULL FROM ({DQ_UNIQUE_SQL})
-UNION ALL SELECT 'stg_movements', 'event_type', 'expect_column_to_exist', 0, NULL
-UNION ALL SELECT 'stg_movements', 'event_type', 'expect_column_values_to_be_of_type', 0, NULL
-UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', 'expect_column_to_exist', 0, NULL
-UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', 'expect_column_values_to_be_of_type', 0, NULL
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (
+  SELECT table_name, column_name, 'not_null' AS check_name, failures FROM ({DQ_NOT_NULL_SQL})
+  UNION ALL
+  SELECT 'stg_movements', 'event_type', 'accepted_values', count(*) FILTER (WHERE event_type IS NOT NULL
+         AND event_type NOT IN ('ARRIVAL', 'DEPARTURE')) FROM movements
+  UNION ALL
+  SELECT 'stg_movements', 'variation_status', 'accepted_values', count(*) FILTER (WHERE variation_status IS NOT NULL
+         AND variation_status NOT IN ('ON TIME', 'LATE', 'EARLY', 'OFF ROUTE')) FROM movements
+  UNION ALL
+  SELECT 'stg_operating_companies', 'toc_id', 'unique', coalesce(sum(occurrences), 0) FROM ({DQ_UNIQUE_SQL})
+  UNION ALL SELECT 'stg_movements', 'event_type', 'expect_column_to_exist', 0
+  UNION ALL SELECT 'stg_movements', 'event_type', 'expect_column_values_to_be_of_type', 0
+  UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', 'expect_column_to_exist', 0
+  UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', 'expect_column_values_to_be_of_type', 0)
 """
 
+
 def source_freshness_sql(as_of: str) -> str:
     return f"""
 SELECT timezone('UTC', max(actual_timestamp)) AS max_loaded_at,

@@ -1,0 +1,84 @@
+"""Each report job against its reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from railpulse.operators import audits, facts, marts, overview, quality
+from railpulse.plans import reports
+from tests import compare
+
+AS_OF, DAYS = reports.REPORT_DATE, reports.REPORT_DAYS
+
+PAIRS = {
+    "stg_movements": (reports.stg_movements, facts.STG_MOVEMENTS_SQL),
+    "stg_companies": (reports.stg_companies, facts.STG_COMPANIES_SQL),
+    "fct_movements": (reports.fct_movements, facts.FACT_MOVEMENTS_SQL),
+    "recent_movements": (reports.recent_movements, facts.recent_sql(AS_OF, DAYS)),
+    "top_late_company": (reports.top_late_company, marts.top_late_company_sql(AS_OF, DAYS)),
+    "top_on_time_company": (reports.top_on_time_company, marts.top_on_time_company_sql(AS_OF, DAYS)),
+    "top_off_route_train": (reports.top_off_route_train, marts.TOP_OFF_ROUTE_TRAIN_SQL),
+    "top_k_late_companies": (reports.top_k_late_companies, marts.top_k_late_companies_sql(AS_OF, DAYS, 5)),
+    "top_k_off_route_trains": (reports.top_k_off_route_trains, marts.top_k_off_route_trains_sql(10)),
+    "peak_late_hour": (reports.peak_late_hour, marts.PEAK_LATE_HOUR_SQL),
+    "peak_late_hour_by_company": (reports.peak_late_hour_by_company, marts.PEAK_LATE_HOUR_BY_COMPANY_SQL),
+    "never_late_trains": (reports.never_late_trains, marts.NEVER_LATE_TRAINS_SQL),
+    "company_status_counts": (reports.company_status_counts, marts.COMPANY_STATUS_COUNTS_SQL),
+    "late_by_hour": (reports.late_by_hour, marts.LATE_BY_HOUR_SQL),
+    "train_status_history": (reports.train_status_history, marts.TRAIN_STATUS_HISTORY_SQL),
+    "distinct_trains_by_company": (reports.distinct_trains_by_company, marts.DISTINCT_TRAINS_BY_COMPANY_SQL),
+    "company_late_share_rank": (reports.company_late_share_rank, marts.COMPANY_LATE_SHARE_RANK_SQL),
+    "kpi_summary": (reports.kpi_summary, overview.KPI_SUMMARY_SQL),
+    "status_timeseries": (reports.status_timeseries, overview.STATUS_TIMESERIES_SQL),
+    "event_source_breakdown": (reports.event_source_breakdown, overview.EVENT_SOURCE_BREAKDOWN_SQL),
+    "event_type_breakdown": (reports.event_type_breakdown, overview.EVENT_TYPE_BREAKDOWN_SQL),
+    "company_punctuality": (reports.company_punctuality, overview.COMPANY_PUNCTUALITY_SQL),
+    "daily_punctuality": (reports.daily_punctuality, overview.DAILY_PUNCTUALITY_SQL),
+    "company_daily_punctuality": (reports.company_daily_punctuality, overview.COMPANY_DAILY_PUNCTUALITY_SQL),
+    "location_late_counts": (reports.location_late_counts, overview.LOCATION_LATE_COUNTS_SQL),
+    "dq_not_null": (reports.dq_not_null, quality.DQ_NOT_NULL_SQL),
+    "dq_accepted_values": (reports.dq_accepted_values, quality.DQ_ACCEPTED_VALUES_SQL),
+    "dq_unique": (reports.dq_unique, quality.DQ_UNIQUE_SQL),
+    "dq_report": (reports.dq_report, quality.DQ_REPORT_SQL),
+    "source_freshness": (reports.source_freshness, quality.source_freshness_sql(reports.FRESHNESS_AS_OF)),
+    "hour_partition_id": (reports.hour_partition_id, audits.HOUR_PARTITION_ID_SQL),
+    "misplaced_rows": (reports.misplaced_rows, audits.MISPLACED_ROWS_SQL),
+    "duplicate_movements": (reports.duplicate_movements, audits.DUPLICATE_MOVEMENTS_SQL),
+    "unmatched_company_codes": (reports.unmatched_company_codes, audits.UNMATCHED_COMPANY_CODES_SQL),
+    "company_code_fanout": (reports.company_code_fanout, audits.COMPANY_CODE_FANOUT_SQL),
+    "off_route_flag_mismatch": (reports.off_route_flag_mismatch, audits.OFF_ROUTE_FLAG_MISMATCH_SQL),
+    "train_day_summary": (reports.train_day_summary, audits.TRAIN_DAY_SUMMARY_SQL),
+    "partition_readiness": (
+        reports.partition_readiness,
+        audits.partition_readiness_sql(reports.PERIOD_START, reports.PERIOD_END),
+    ),
+}
+
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module")
+def connections(data_root):
+    return {s: compare.duck(os.path.join(data_root, s)) for s in SCALES if os.path.isdir(os.path.join(data_root, s))}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_reference_sql(spark, data_root, connections, scale, name):
+    if scale not in connections:
+        pytest.skip(f"no {scale} tables")
+    job, sql = PAIRS[name]
+    got = compare.spark_rows(job(spark, os.path.join(data_root, scale)))
+    want = compare.duck_rows(connections[scale], sql)
+    assert got == want, compare.diff(got, want)
+
+
+def test_approximate_distinct_trains_within_five_percent(spark, sf001):
+    approx = {r.company_name: r.train_estimate for r in reports.approx_distinct_trains_by_company(spark, sf001).collect()}
+    fact = reports.fct_movements(spark, sf001)
+    exact = {r[0]: r[1] for r in fact.groupBy("company_name").agg(F.count_distinct("train_id")).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
