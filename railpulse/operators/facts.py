@@ -19,8 +19,11 @@ from railpulse.schemas import STAGED_COLUMNS
 MAX_BROADCAST_ROWS = 200_000
 
 
-def stage_movements(movements: DataFrame) -> DataFrame:
-    """The six columns the reports read, ``actual_timestamp`` renamed ``actual_timestamp_utc``."""
+def stage_movements(movements: DataFrame, *extra: str) -> DataFrame:
+    """The six columns the reports read, ``actual_timestamp`` renamed ``actual_timestamp_utc``.
+
+    ``extra`` names further movement columns to carry, for reports that need them.
+    """
     return movements.select(
         "event_type",
         F.col("actual_timestamp").alias("actual_timestamp_utc"),
@@ -28,6 +31,7 @@ def stage_movements(movements: DataFrame) -> DataFrame:
         "train_id",
         "variation_status",
         "toc_id",
+        *extra,
     )
 
 
@@ -50,9 +54,11 @@ def join_companies(left: DataFrame, companies: DataFrame, max_rows: int = MAX_BR
     return left.join(bounded_broadcast(stage_companies(companies), max_rows), on="toc_id", how="left")
 
 
-def fact_movements(movements: DataFrame, companies: DataFrame) -> DataFrame:
-    """The movement fact: staged movements with their company names."""
-    return join_companies(stage_movements(movements), companies).select(*STAGED_COLUMNS, "company_name")
+def fact_movements(movements: DataFrame, companies: DataFrame, *extra: str) -> DataFrame:
+    """The movement fact: staged movements with their company names (and any ``extra`` columns)."""
+    return join_companies(stage_movements(movements, *extra), companies).select(
+        *STAGED_COLUMNS, "company_name", *extra
+    )
 
 
 def recent(fact: DataFrame, as_of, days: int = 3) -> DataFrame:

@@ -319,3 +319,61 @@ COMPANY_LATE_SHARE_RANK_SQL = _with_fact(
         FROM fact WHERE actual_timestamp_utc IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 3"""
 )
+
+
+def late_minutes_by_company(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How late LATE records are, per company: median, 90th percentile and worst minutes.
+
+    ``timetable_variation`` is the feed's minutes off timetable, as text; rows
+    whose text is not a whole number are skipped. Percentiles use Spark's
+    mergeable quantile summaries, so a company holding a large share of the
+    records never gathers its values in one place; ``accuracy`` bounds the
+    rank error at 1/accuracy of the group's rows.
+    """
+    minutes = F.when(
+        F.col("timetable_variation").rlike(r"^-?[0-9]{1,9}$"), F.col("timetable_variation").cast("int")
+    )
+    late = fact.where(_status() == LATE).withColumn("_minutes", minutes).where(F.col("_minutes").isNotNull())
+    return late.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("late_count"),
+        F.percentile_approx("_minutes", 0.5, accuracy).alias("median_minutes"),
+        F.percentile_approx("_minutes", 0.9, accuracy).alias("p90_minutes"),
+        F.max("_minutes").alias("max_minutes"),
+    )
+
+
+def company_on_time_trend(fact: DataFrame, days: int = 7) -> DataFrame:
+    """Per company and UTC day, the percentage on time over that day and the ``days - 1`` before it.
+
+    Records are counted per (company, day) first; the rolling sums then run
+    over those daily rows, ordered by day number, so the window holds one
+    row per day however many movements a company has.
+    """
+    daily = (
+        fact.where(_ts().isNotNull())
+        .groupBy("company_name", F.to_date(_ts()).alias("actual_date"))
+        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status() == ON_TIME).alias("on_time_count"))
+        .withColumn("_day", F.unix_date("actual_date"))
+    )
+    window = Window.partitionBy("company_name").orderBy("_day").rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "company_name",
+        "actual_date",
+        "record_count",
+        "on_time_count",
+        F.sum("record_count").over(window).alias("window_records"),
+        (F.sum("on_time_count").over(window) * F.lit(100.0) / F.sum("record_count").over(window))
+        .cast("double")
+        .alias("rolling_pct_on_time"),
+    )
+
+
+COMPANY_ON_TIME_TREND_SQL = _with_fact(
+    """SELECT company_name, actual_date, record_count, on_time_count,
+       sum(record_count) OVER w AS window_records,
+       100.0 * sum(on_time_count) OVER w / sum(record_count) OVER w AS rolling_pct_on_time
+FROM (SELECT company_name, CAST(actual_timestamp_utc AS DATE) AS actual_date, count(*) AS record_count,
+             count(*) FILTER (WHERE variation_status = 'ON TIME') AS on_time_count
+      FROM fact WHERE actual_timestamp_utc IS NOT NULL GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY company_name ORDER BY actual_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
+)

@@ -171,8 +171,10 @@ def frames_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: frames to topic messages, landed, loaded hour by hour, then the reports built."""
     use_utc(spark)
     work = workspace(spark, "chain")
-    records = frames_as_topic(tables.feed_frames(spark, data_dir))
-    land_raw(records, f"{work}/raw", f"{work}/rejects")
+    # The topic is a real boundary: publish once, then land what was
+    # published, instead of re-deriving every message for each use of it.
+    frames_as_topic(tables.feed_frames(spark, data_dir)).write.mode("overwrite").parquet(f"{work}/topic")
+    land_raw(spark.read.parquet(f"{work}/topic"), f"{work}/raw", f"{work}/rejects")
     table = f"movements_{work.rsplit('-', 1)[-1]}"
     hourly.run_hours(spark, f"{work}/raw", f"{work}/processed", table, f"{work}/table")
     return build_models(

@@ -100,6 +100,18 @@ def company_late_share_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.company_late_share_rank(fact(spark, data_dir))
 
 
+def late_minutes_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    fact = facts.fact_movements(
+        tables.movements(spark, data_dir), tables.operating_companies(spark, data_dir), "timetable_variation"
+    )
+    return marts.late_minutes_by_company(fact)
+
+
+def company_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.company_on_time_trend(fact(spark, data_dir))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.kpi_summary(fact(spark, data_dir))
 
