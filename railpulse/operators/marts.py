@@ -176,14 +176,20 @@ def distinct_trains_by_company(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_trains_by_company(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct trains per company with a mergeable HyperLogLog++ sketch.
-
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates well
-    within 5% while each group's sketch stays a few kilobytes.
+def approx_distinct_trains_by_company(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct trains per company from a mergeable HyperLogLog sketch.
+
+    Spark's DataSketches HLL keeps small groups as exact coupon lists and
+    switches to registers only as they grow, so a company with ten trains is
+    counted as ten, while a large one is estimated with a relative standard
+    error of about 1.04 / sqrt(2^lg_config_k), 0.8% at the default. A sketch
+    never exceeds a few kilobytes, so partial aggregates stay small however
+    many trains a hot company has.
     """
     return fact.groupBy("company_name").agg(
-        F.approx_count_distinct("train_id", rsd).cast("double").alias("train_estimate")
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg("train_id", lg_config_k)).cast("double"), F.lit(0.0)
+        ).alias("train_estimate")
     )
 
 
