@@ -71,6 +71,18 @@ def recent(fact: DataFrame, as_of, days: int = 3) -> DataFrame:
     return fact.where(F.col("actual_timestamp_utc") >= cutoff)
 
 
+def loaded_since(movements: DataFrame, as_of, days: int = 3) -> DataFrame:
+    """Skip whole hour partitions older than the recent window of a loaded movements table.
+
+    Only for a table filled by the hourly load, where every row sits in the
+    (dt, hour) partition of its own actual time; then ``dt >= cutoff`` drops
+    exactly the rows the window would drop, but as partition pruning, so old
+    hours are never listed or opened. Apply ``recent`` to the fact as well.
+    """
+    cutoff = F.date_format(F.date_sub(F.lit(as_of).cast("date"), days), "yyyy-MM-dd")
+    return movements.where(F.col("dt") >= cutoff)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the staging models and the fact return. Instants are
 # returned as naive UTC timestamps.

@@ -14,6 +14,7 @@ hint sizes the files of busy and quiet hours alike.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from railpulse.sources.raw_zone import read_raw_zone, typed_lines
 
 Hours = list[tuple[str, str]]
 
+DT_PATTERN = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+HOUR_PATTERN = re.compile(r"^[0-9]{2}$")
+
 AUDIT = "dt string, hour string, files_read bigint, rows_read bigint, rows_loaded bigint, rows_left_out bigint"
 
 
@@ -80,10 +84,6 @@ def ensure_table(spark: SparkSession, table: str, location: str) -> None:
     )
 
 
-def hours_present(df: DataFrame) -> DataFrame:
-    return df.select(*PARTITION_COLUMNS).distinct()
-
-
 def load_hours(spark: SparkSession, processed_root: str, table: str, location: str, hours: Hours | None = None) -> DataFrame:
     """Replace hour partitions of ``table`` with the processed rows that belong to their hour.
 
@@ -94,14 +94,15 @@ def load_hours(spark: SparkSession, processed_root: str, table: str, location: s
     to the table.
     """
     _writer_settings(spark)
-    processed = read_processed(spark, processed_root, hours).withColumn("_file", F.col("_metadata.file_path"))
-    _load_frame(spark, processed.drop("_file"), table, location)
+    processed = read_processed(spark, processed_root, hours)
     audit = processed.groupBy(*PARTITION_COLUMNS).agg(
-        F.count_distinct("_file").alias("files_read"),
+        F.count_distinct(F.col("_metadata.file_path")).alias("files_read"),
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(in_own_hour()).alias("rows_loaded"),
     ).withColumn("rows_left_out", F.col("rows_read") - F.col("rows_loaded"))
-    return keep_audit(spark, audit, f"{location.rstrip('/')}_audit")
+    kept = keep_audit(spark, audit, f"{location.rstrip('/')}_audit")
+    _load_frame(spark, processed, table, location, kept)
+    return kept
 
 
 def clear_hour(spark: SparkSession, table: str, dt: str, hour: str) -> None:
@@ -109,7 +110,7 @@ def clear_hour(spark: SparkSession, table: str, dt: str, hour: str) -> None:
     columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString().upper()}) AS `{f.name}`"
                         for f in MOVEMENT_PARTITIONED.fields if f.name not in PARTITION_COLUMNS)
     spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{dt}', hour = '{hour}') SELECT {columns} WHERE false"
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({_spec(dt, hour)}) SELECT {columns} WHERE false"
     )
 
 
@@ -146,15 +147,13 @@ def run_hours(
     """
     if not transform_hours(spark, raw_root, processed_root, hours):
         return spark.createDataFrame([], AUDIT)
+    audit = keep_audit(spark, raw_audit(read_raw_zone(spark, raw_root, hours)), f"{location.rstrip('/')}_run_audit")
+    processed = read_processed(spark, processed_root, hours)
     if hours is None:
-        # Load exactly the hours the raw zone holds.
-        hours_df = hours_present(read_raw_zone(spark, raw_root))
-        processed = read_processed(spark, processed_root).join(hours_df, on=PARTITION_COLUMNS, how="left_semi")
-    else:
-        processed = read_processed(spark, processed_root, hours)
-    _load_frame(spark, processed, table, location)
-    audit = raw_audit(read_raw_zone(spark, raw_root, hours))
-    return keep_audit(spark, audit, f"{location.rstrip('/')}_run_audit")
+        # Load exactly the hours the raw zone holds: the audit has one small row per hour.
+        processed = processed.join(F.broadcast(audit.select(*PARTITION_COLUMNS)), PARTITION_COLUMNS, "left_semi")
+    _load_frame(spark, processed, table, location, audit)
+    return audit
 
 
 def keep_audit(spark: SparkSession, audit: DataFrame, root: str) -> DataFrame:
@@ -175,7 +174,8 @@ def read_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _load_frame(spark: SparkSession, processed: DataFrame, table: str, location: str) -> None:
+def _load_frame(spark: SparkSession, processed: DataFrame, table: str, location: str, audit: DataFrame) -> None:
+    """Load the in-hour rows of ``processed``, then clear the audited hours that loaded nothing."""
     ensure_table(spark, table, location)
     loaded = processed.where(in_own_hour()).select(*[f.name for f in MOVEMENT_PARTITIONED.fields])
     (
@@ -184,9 +184,22 @@ def _load_frame(spark: SparkSession, processed: DataFrame, table: str, location:
         .option("partitionOverwriteMode", "dynamic")
         .insertInto(table)
     )
-    emptied = hours_present(processed).join(hours_present(loaded), on=PARTITION_COLUMNS, how="left_anti")
-    for row in emptied.collect():
-        clear_hour(spark, table, row["dt"], row["hour"])
+    # The audit holds one row per hour; the emptied hours are a handful of
+    # partition keys, and only those the table already has need clearing.
+    for row in audit.where(F.col("rows_loaded") == 0).select(*PARTITION_COLUMNS).collect():
+        if has_partition(spark, table, row["dt"], row["hour"]):
+            clear_hour(spark, table, row["dt"], row["hour"])
+
+
+def _spec(dt: str, hour: str) -> str:
+    if not (DT_PATTERN.match(dt) and HOUR_PATTERN.match(hour)):
+        raise ValueError(f"not an hour partition: dt={dt!r} hour={hour!r}")
+    return f"dt = '{dt}', hour = '{hour}'"
+
+
+def has_partition(spark: SparkSession, table: str, dt: str, hour: str) -> bool:
+    """Whether ``table`` has the (dt, hour) partition, from catalog metadata alone."""
+    return len(spark.sql(f"SHOW PARTITIONS {table} PARTITION ({_spec(dt, hour)})").take(1)) > 0
 
 
 def overwrite_hours(spark: SparkSession, batch: DataFrame, processed_root: str) -> None:

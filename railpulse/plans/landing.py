@@ -113,20 +113,25 @@ REPORTS = ["top_late_company", "top_on_time_company", "top_off_route_train", "pe
 
 
 def build_models(spark: SparkSession, movements: DataFrame, companies: DataFrame, out_root: str,
-                 as_of=REPORT_DATE, days=REPORT_DAYS) -> DataFrame:
+                 as_of=REPORT_DATE, days=REPORT_DAYS, loaded: bool = False) -> DataFrame:
     """One model run: write the fact once, then the five reports computed from the written fact.
 
     Writing the fact cuts the lineage, so the reports read a compact
-    seven-column table instead of joining the movements five times.
+    seven-column table instead of joining the movements five times. With
+    ``loaded`` (a table filled by the hourly load), the recent-window reports
+    also prune old hour partitions of the movements table.
     Returns (model_name, row_count) for the tables written.
     """
     hourly._writer_settings(spark)
     fact_path = f"{out_root}/fct_movements"
     facts.fact_movements(movements, companies).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
+    recent_fact = (
+        facts.fact_movements(facts.loaded_since(movements, as_of, days), companies) if loaded else fact
+    )
     built = {
-        "top_late_company": marts.top_late_company(fact, as_of, days),
-        "top_on_time_company": marts.top_on_time_company(fact, as_of, days),
+        "top_late_company": marts.top_late_company(recent_fact, as_of, days),
+        "top_on_time_company": marts.top_on_time_company(recent_fact, as_of, days),
         "top_off_route_train": marts.top_off_route_train(fact),
         "peak_late_hour": marts.peak_late_hour(fact),
         "never_late_trains": marts.never_late_trains(fact),
@@ -177,6 +182,5 @@ def frames_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     land_raw(spark.read.parquet(f"{work}/topic"), f"{work}/raw", f"{work}/rejects")
     table = f"movements_{work.rsplit('-', 1)[-1]}"
     hourly.run_hours(spark, f"{work}/raw", f"{work}/processed", table, f"{work}/table")
-    return build_models(
-        spark, hourly.read_table(spark, table), tables.operating_companies(spark, data_dir), f"{work}/models"
-    )
+    movements = spark.table(table)
+    return build_models(spark, movements, tables.operating_companies(spark, data_dir), f"{work}/models", loaded=True)

@@ -40,3 +40,18 @@ def test_no_python_evaluation_in_report_plans(spark, sf0001):
     for job in jobs:
         text = plan(job(spark, sf0001))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, job.__name__
+
+
+def test_loaded_table_window_prunes_hour_partitions(spark, tmp_path):
+    from railpulse.operators import facts
+
+    rows = [("2026-10-20", "05", "a"), ("2026-10-27", "06", "b")]
+    spark.createDataFrame(rows, "dt string, hour string, train_id string").write.partitionBy("dt", "hour").parquet(
+        str(tmp_path / "t")
+    )
+    table = spark.read.schema("train_id string, dt string, hour string").parquet(str(tmp_path / "t"))
+    pruned = facts.loaded_since(table, "2026-10-29", 3)
+    text = plan(pruned)
+    scan = [line for line in text.splitlines() if "PartitionFilters" in line][0]
+    assert "dt" in scan.split("PartitionFilters:")[1].split("]")[0]
+    assert [r.train_id for r in pruned.collect()] == ["b"]
