@@ -156,6 +156,23 @@ def run_hours(
     return audit
 
 
+def hour_of(partition_id: str) -> tuple[str, str]:
+    """The (dt, hour) folder of an hour partition identifier 'YYYYMMDDHH'."""
+    if not re.fullmatch(r"[0-9]{10}", partition_id):
+        raise ValueError(f"not an hour partition id: {partition_id!r}")
+    return f"{partition_id[:4]}-{partition_id[4:6]}-{partition_id[6:8]}", partition_id[8:]
+
+
+def run_hour(spark: SparkSession, raw_root: str, processed_root: str, table: str, location: str,
+             partition_id: str) -> DataFrame:
+    """The hourly job for one hour 'YYYYMMDDHH': transform, check, load and audit it.
+
+    A scheduler calls this once per hour; rerunning an hour, for instance
+    after late files landed in its raw folder, replaces it whole.
+    """
+    return run_hours(spark, raw_root, processed_root, table, location, [hour_of(partition_id)])
+
+
 def keep_audit(spark: SparkSession, audit: DataFrame, root: str) -> DataFrame:
     """Write one run's audit (one row per hour, a small table) under ``root`` and read it back.
 

@@ -97,3 +97,11 @@ def test_load_clears_an_hour_whose_rows_all_left(spark, zones):
     audit = hourly.load_hours(spark, processed, "t_clear", location, [("2024-08-25", "05")]).collect()
     assert [(r.rows_read, r.rows_loaded) for r in audit] == [(5, 0)]
     assert hourly.read_table(spark, "t_clear").count() == 0
+
+
+def test_run_one_hour_by_partition_id(spark, zones):
+    raw, processed, location = zones
+    audit = hourly.run_hour(spark, raw, processed, "t_one", location, "2024082505").collect()
+    assert [(r.dt, r.hour, r.rows_loaded) for r in audit] == [("2024-08-25", "05", 3)]
+    assert hourly.read_table(spark, "t_one").count() == 3
+    assert hourly.hour_of("2026102501") == ("2026-10-25", "01")
