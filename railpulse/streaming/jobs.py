@@ -105,16 +105,25 @@ def start_status_counts(
     *,
     available_now: bool = False,
     interval: str = "30 seconds",
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Keep running counts in checkpointed state and write the changed ones after each batch.
 
-    Each batch's changed counts go to ``batch_id=<n>`` under ``table_root``,
-    replacing that folder if a batch is replayed, so a restart never counts
-    twice. ``read_status_counts`` takes the latest count per key.
+    In update mode each batch emits the new absolute count of every changed
+    (hour, status), so writing a batch twice after a restart changes nothing.
+    Changes go to ``gen=<g>/changes/batch_id=<n>``. Every ``compact_every``
+    batches the generation is folded into one snapshot that starts a new
+    generation, so readers list a bounded number of folders however long the
+    stream runs. ``read_status_counts`` returns the current counts.
     """
+    spark = movements.sparkSession
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_root}/batch_id={batch_id}")
+        gen = latest_generation(spark, table_root)
+        changed.write.mode("overwrite").parquet(f"{table_root}/gen={gen}/changes/batch_id={batch_id}")
+        if batch_id - gen >= compact_every:
+            snapshot = read_generation(spark, table_root, gen).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            snapshot.write.mode("overwrite").parquet(f"{table_root}/gen={batch_id}/snapshot")
 
     writer = (
         status_counts(movements).writeStream.outputMode("update")
@@ -124,11 +133,44 @@ def start_status_counts(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_status_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current counts: for each (bucket, status), the value of the latest batch that changed it."""
-    changes = spark.read.schema(
-        "bucket_start timestamp, variation_status string, record_count bigint, batch_id bigint"
-    ).parquet(table_root)
-    return changes.groupBy("bucket_start", "variation_status").agg(
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def latest_generation(spark: SparkSession, table_root: str) -> int:
+    """The newest generation whose snapshot is committed, or -1 before the first compaction."""
+    done = [
+        int(name.split("=", 1)[1])
+        for name in _children(spark, table_root)
+        if name.startswith("gen=") and "_SUCCESS" in _children(spark, f"{table_root}/{name}/snapshot")
+    ]
+    return max(done, default=-1)
+
+
+_CHANGES = "bucket_start timestamp, variation_status string, record_count bigint"
+
+
+def read_generation(spark: SparkSession, table_root: str, gen: int) -> DataFrame:
+    """The counts of one generation: its snapshot overlaid with the changes written after it."""
+    base = f"{table_root}/gen={gen}"
+    parts = []
+    if gen >= 0:
+        parts.append(spark.read.schema(_CHANGES + ", batch_id bigint").parquet(f"{base}/snapshot"))
+    if "changes" in _children(spark, base):
+        parts.append(spark.read.schema(_CHANGES + ", batch_id bigint").parquet(f"{base}/changes"))
+    if not parts:
+        return spark.createDataFrame([], _CHANGES)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("bucket_start", "variation_status").agg(
         F.max_by("record_count", "batch_id").alias("record_count")
     )
+
+
+def read_status_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current counts: for each (bucket, status), the value of the latest batch that changed it."""
+    return read_generation(spark, table_root, latest_generation(spark, table_root))

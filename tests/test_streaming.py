@@ -61,10 +61,11 @@ def test_status_counts_stream_does_not_double_count(spark):
     def start(available_now):
         stream = parquet_stream(spark, f"{work}/in", df.schema, max_files=1)
         return jobs.start_status_counts(stream, f"{work}/counts", f"{work}/cp", available_now=available_now,
-                                        interval="1 second")
+                                        interval="1 second", compact_every=2)
 
     control.run_batches(start(False), 2)
     control.drain(start(True))
+    assert jobs.latest_generation(spark, f"{work}/counts") >= 2
     got = sorted(tuple(r) for r in jobs.read_status_counts(spark, f"{work}/counts").collect())
     want = sorted(
         tuple(r) for r in df.groupBy(F.date_trunc("hour", "actual_timestamp"), "variation_status").count().collect()
