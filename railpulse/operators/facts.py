@@ -61,17 +61,22 @@ def fact_movements(movements: DataFrame, companies: DataFrame, *extra: str) -> D
     )
 
 
-def recent(fact: DataFrame, as_of, days: int = 3) -> DataFrame:
-    """Fact rows whose UTC date is on or after ``as_of`` minus ``days``; no upper bound.
+def report_date(as_of=None) -> F.Column:
+    """The report date as a column: ``as_of`` when given, else today's UTC date."""
+    return F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+
+
+def recent(fact: DataFrame, as_of=None, days: int = 3) -> DataFrame:
+    """Fact rows whose UTC date is on or after ``as_of`` (default today) minus ``days``; no upper bound.
 
     The cut-off is compared as an instant, so the bound reaches the Parquet
     scan as a pushed filter on ``actual_timestamp``.
     """
-    cutoff = F.to_timestamp(F.date_sub(F.lit(as_of).cast("date"), days))
+    cutoff = F.to_timestamp(F.date_sub(report_date(as_of), days))
     return fact.where(F.col("actual_timestamp_utc") >= cutoff)
 
 
-def loaded_since(movements: DataFrame, as_of, days: int = 3) -> DataFrame:
+def loaded_since(movements: DataFrame, as_of=None, days: int = 3) -> DataFrame:
     """Skip whole hour partitions older than the recent window of a loaded movements table.
 
     Only for a table filled by the hourly load, where every row sits in the
@@ -79,11 +84,11 @@ def loaded_since(movements: DataFrame, as_of, days: int = 3) -> DataFrame:
     exactly the rows the window would drop, but as partition pruning, so old
     hours are never listed or opened. Apply ``recent`` to the fact as well.
     """
-    cutoff = F.date_format(F.date_sub(F.lit(as_of).cast("date"), days), "yyyy-MM-dd")
+    cutoff = F.date_format(F.date_sub(report_date(as_of), days), "yyyy-MM-dd")
     return movements.where(F.col("dt") >= cutoff)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the staging models and the fact return. Instants are
 # returned as naive UTC timestamps.
 STG_MOVEMENTS_SQL = """
@@ -102,7 +107,7 @@ FROM ({STG_MOVEMENTS_SQL}) m LEFT JOIN operating_companies c ON m.toc_id = c.toc
 
 
 def recent_sql(as_of: str, days: int) -> str:
-    """Reference SQL for the fact rows of the recent window."""
+    """Expected-result SQL for the fact rows of the recent window."""
     return f"""
 SELECT * FROM ({FACT_MOVEMENTS_SQL}) f
 WHERE CAST(f.actual_timestamp_utc AS DATE) >= DATE '{as_of}' - INTERVAL {int(days)} DAY

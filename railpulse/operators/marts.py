@@ -47,15 +47,15 @@ def status_counts_by(fact: DataFrame, key: str, status: str, count_col: str) ->
     return fact.where(_status() == status).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def top_late_company(fact: DataFrame, as_of, days: int = 3) -> DataFrame:
-    """The company with the most LATE records on or after ``as_of - days``."""
+def top_late_company(fact: DataFrame, as_of=None, days: int = 3) -> DataFrame:
+    """The company with the most LATE records on or after ``as_of - days`` (``as_of`` defaults to today)."""
     counts = status_counts_by(recent(fact, as_of, days), "company_name", LATE, "number_of_records")
     return _top(counts, "number_of_records", "company_name", 1).select(
         "company_name", F.lit(LATE).alias("variation_status"), "number_of_records"
     )
 
 
-def top_on_time_company(fact: DataFrame, as_of, days: int = 3) -> DataFrame:
+def top_on_time_company(fact: DataFrame, as_of=None, days: int = 3) -> DataFrame:
     """The company with the most ON TIME records on or after ``as_of - days``."""
     counts = status_counts_by(recent(fact, as_of, days), "company_name", ON_TIME, "record_count")
     return _top(counts, "record_count", "company_name", 1).select(
@@ -69,7 +69,7 @@ def top_off_route_train(fact: DataFrame) -> DataFrame:
     return _top(counts, "record_count", "train_id", 1).select("train_id", "record_count")
 
 
-def top_k_late_companies(fact: DataFrame, as_of, days: int = 3, k: int = 5) -> DataFrame:
+def top_k_late_companies(fact: DataFrame, as_of=None, days: int = 3, k: int = 5) -> DataFrame:
     """The ``k`` companies with the most LATE records in the recent window, ranked 1..k."""
     counts = status_counts_by(recent(fact, as_of, days), "company_name", LATE, "number_of_records")
     top = _top(counts, "number_of_records", "company_name", k)
@@ -211,7 +211,7 @@ def company_late_share_rank(fact: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the marts, over the fact of
+# Expected-result SQL (DuckDB dialect) for the marts, over the fact of
 # ``facts.FACT_MOVEMENTS_SQL``; parameterised ones are functions.
 def _with_fact(body: str) -> str:
     from railpulse.operators.facts import FACT_MOVEMENTS_SQL
@@ -273,8 +273,8 @@ QUALIFY rank <= {int(k)}"""
 
 
 LATE_BY_HOUR_SQL = _with_fact(
-    """SELECT CAST(actual_timestamp_utc AS DATE) AS actual_date, strftime(actual_timestamp_utc, '%H:00:00') AS actual_hour,
-       count(*) AS record_count
+    """SELECT CAST(actual_timestamp_utc AS DATE) AS actual_date,
+       strftime(actual_timestamp_utc, '%H:00:00') AS actual_hour, count(*) AS record_count
 FROM fact WHERE variation_status = 'LATE' GROUP BY 1, 2"""
 )
 

@@ -110,7 +110,7 @@ def location_late_counts(movements: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the dashboard figures over the fact.
+# Expected-result SQL (DuckDB dialect) for the dashboard figures over the fact.
 _MEASURES_SQL = """count(*) AS record_count,
        count(*) FILTER (WHERE variation_status = 'LATE') AS late_count,
        count(*) FILTER (WHERE variation_status = 'ON TIME') AS on_time_count,

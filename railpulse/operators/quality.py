@@ -168,11 +168,13 @@ def source_freshness(movements: DataFrame, as_of, warn_after_s: int = 3600, erro
     )
 
 
-# Reference SQL (DuckDB dialect) for the checks that scan data.
+# Expected-result SQL (DuckDB dialect) for the checks that scan data.
 DQ_NOT_NULL_SQL = """
 SELECT table_name, column_name, failures, failures = 0 AS passed FROM (
-  SELECT 'stg_movements' AS table_name, 'event_type' AS column_name, count(*) FILTER (WHERE event_type IS NULL) AS failures FROM movements
-  UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', count(*) FILTER (WHERE actual_timestamp IS NULL) FROM movements
+  SELECT 'stg_movements' AS table_name, 'event_type' AS column_name,
+         count(*) FILTER (WHERE event_type IS NULL) AS failures FROM movements
+  UNION ALL SELECT 'stg_movements', 'actual_timestamp_utc', count(*) FILTER (WHERE actual_timestamp IS NULL)
+            FROM movements
   UNION ALL SELECT 'stg_movements', 'variation_status', count(*) FILTER (WHERE variation_status IS NULL) FROM movements
   UNION ALL SELECT 'stg_movements', 'train_id', count(*) FILTER (WHERE train_id IS NULL) FROM movements
   UNION ALL SELECT 'stg_movements', 'toc_id', count(*) FILTER (WHERE toc_id IS NULL) FROM movements

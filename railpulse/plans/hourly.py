@@ -84,7 +84,9 @@ def ensure_table(spark: SparkSession, table: str, location: str) -> None:
     )
 
 
-def load_hours(spark: SparkSession, processed_root: str, table: str, location: str, hours: Hours | None = None) -> DataFrame:
+def load_hours(
+    spark: SparkSession, processed_root: str, table: str, location: str, hours: Hours | None = None
+) -> DataFrame:
     """Replace hour partitions of ``table`` with the processed rows that belong to their hour.
 
     Hours without processed files are skipped. Rows with no actual time, or

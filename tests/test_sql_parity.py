@@ -1,4 +1,4 @@
-"""Each report job against its reference SQL run by DuckDB over the same tables."""
+"""Each report job against SQL stating its expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def connections(data_root):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, data_root, connections, scale, name):
+def test_job_matches_expected_sql(spark, data_root, connections, scale, name):
     if scale not in connections:
         pytest.skip(f"no {scale} tables")
     job, sql = PAIRS[name]
