@@ -10,19 +10,41 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_single_json_value(text) -> Column:
-    """True when the text is exactly one JSON value, white space around it allowed.
+# Parser options for the object check: standard JSON only, and a column that
+# receives the text of any record the parser cannot read.
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE"}
 
-    Wrapping the text in brackets and counting array elements parses it once
-    and also rejects trailing content such as a second value.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1, F.lit(False))
+
+def _one_value(t: Column) -> Column:
+    # The text must read as exactly one element of an array and as exactly
+    # one member of an object. Trailing content fails at least one of the
+    # two: an early ']' breaks the object, an early '}' breaks the array,
+    # and a second value adds an element or breaks the member.
+    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), t, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
+def _starts_object(t: Column) -> Column:
+    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def is_json_object(text) -> Column:
-    """True when the text is exactly one JSON object."""
+    """True when the text is exactly one standard JSON object, white space around it allowed.
+
+    Two built-in parsers must agree: the element count rejects trailing
+    content, and a strict record parse rejects single quotes, raw control
+    characters and other non-standard forms, while accepting repeated keys.
+    """
+    t = _col(text)
+    strict = F.from_json(t, "_bad string", _STRICT)["_bad"].isNull()
+    return _one_value(t) & _starts_object(t) & strict
+
+
+def is_single_json_value(text) -> Column:
+    """True when the text is exactly one standard JSON value of any kind."""
     t = _col(text)
-    return is_single_json_value(t) & F.coalesce(t.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    return is_json_object(t) | (_one_value(t) & ~_starts_object(t) & F.try_parse_json(t).isNotNull())
 
 
 def reject_reason(value) -> Column:

@@ -59,11 +59,12 @@ def records_df(spark, values):
 
 def test_rejects_and_decoded_rows_partition_the_input(spark):
     good = json.dumps({"actual_timestamp": "2024-08-25 06:00:00+01:00", "train_id": "T1", "extra": 5}).encode()
-    values = [good, b"{bad", b"[1]", b"42", b"", None, b'{"a": "\xff"}', b'  {"train_id": 7}  ', b'{"a":1} x', good]
+    values = [good, b"{bad", b"[1]", b"42", b"", None, b'{"a": "\xff"}', b'  {"train_id": 7}  ', b'{"a":1} x', good,
+              b"{'a': 1}", b"null", b'{"a": "x\ty"}']
     df = records_df(spark, [bytearray(v) if v is not None else None for v in values])
     rejects = {r.offset: r.reason for r in topic.reject_messages(df).collect()}
     assert rejects == {1: "syntax", 2: "not_object", 3: "not_object", 4: "syntax", 5: "syntax",
-                       6: "encoding", 8: "syntax"}
+                       6: "encoding", 8: "syntax", 10: "syntax", 11: "not_object", 12: "syntax"}
     decoded = {r.offset: r for r in topic.decode_messages(df).collect()}
     assert sorted(decoded) == [0, 7, 9]
     assert decoded[7].train_id == "7" and decoded[0].actual_timestamp == "2024-08-25 06:00:00+01:00"
