@@ -4,7 +4,7 @@ Everything here returns a ``Column`` built from Spark's own functions, so it
 runs inside whole-stage code generation with no Python in the hot path.
 """
 
-from railpulse.functions.jsontext import is_json_object, is_single_json_value, reject_reason
+from railpulse.functions.jsontext import is_json_array, is_json_object, is_single_json_value, reject_reason
 from railpulse.functions.times import (
     epoch_ms_to_instant,
     event_time_choice,
@@ -20,6 +20,7 @@ __all__ = [
     "epoch_ms_to_instant",
     "event_time_choice",
     "hour_label",
+    "is_json_array",
     "is_json_object",
     "is_single_json_value",
     "london_text",

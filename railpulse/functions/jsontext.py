@@ -41,6 +41,12 @@ def is_json_object(text) -> Column:
     return _one_value(t) & _starts_object(t) & strict
 
 
+def is_json_array(text) -> Column:
+    """True when the text is exactly one JSON array, with nothing after it."""
+    t = _col(text)
+    return _one_value(t) & F.coalesce(t.rlike(r"^[ \t\r\n]*\["), F.lit(False))
+
+
 def is_single_json_value(text) -> Column:
     """True when the text is exactly one standard JSON value of any kind."""
     t = _col(text)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.functions.jsontext import is_json_array
 from railpulse.functions.times import epoch_ms_to_instant, london_text
 from railpulse.schemas import FRAME, MOVEMENT_FIELDS, MOVEMENT_TEXT, TIMESTAMP_FIELDS
 
@@ -20,7 +21,7 @@ MOVEMENT_TYPE = "0003"
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add ``messages``, the parsed array, keeping only frames whose body is one valid JSON array."""
-    valid = F.json_array_length("body").isNotNull()
+    valid = is_json_array("body")
     return frames.withColumn("messages", F.when(valid, F.from_json("body", FRAME))).where(
         F.col("messages").isNotNull()
     )

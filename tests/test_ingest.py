@@ -35,6 +35,7 @@ def test_frames_keep_movements_and_count_the_rest(spark):
         json.dumps([msg("0003", moving), msg("0001", {"x": 1}), msg("0003", absent)]),
         "[]",
         '[{"header": {"msg_type": "0003"}, "body": {"actual_ti',
+        '[{"header": {"msg_type": "0001"}}] trailing',
     ]
     df = frames_df(spark, frames)
     counts = sorted(tuple(r) for r in feed.frame_message_counts(df).collect())
