@@ -35,9 +35,12 @@ HOUR_PATTERN = re.compile(r"^[0-9]{2}$")
 AUDIT = "dt string, hour string, files_read bigint, rows_read bigint, rows_loaded bigint, rows_left_out bigint"
 
 
-def _writer_settings(spark: SparkSession) -> None:
-    # Instants are written as INT64 microseconds, which keep row-group
-    # statistics and so let time filters skip data.
+def prepare_writes(spark: SparkSession) -> None:
+    """Session settings every writing job needs: UTC, and instants as INT64 microseconds.
+
+    INT64 microseconds keep row-group statistics, so time filters can skip
+    data; the older INT96 encoding has none.
+    """
     use_utc(spark)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -59,7 +62,7 @@ def transform_hours(spark: SparkSession, raw_root: str, processed_root: str, hou
     A missing or empty hour is a clean no-op: nothing is written and no
     other hour is touched.
     """
-    _writer_settings(spark)
+    prepare_writes(spark)
     typed = typed_lines(read_raw_zone(spark, raw_root, hours), keep=PARTITION_COLUMNS)
     if typed.isEmpty():
         return False
@@ -95,7 +98,7 @@ def load_hours(
     never leaves stale rows behind. Returns the per-hour audit, written next
     to the table.
     """
-    _writer_settings(spark)
+    prepare_writes(spark)
     processed = read_processed(spark, processed_root, hours)
     audit = processed.groupBy(*PARTITION_COLUMNS).agg(
         F.count_distinct(F.col("_metadata.file_path")).alias("files_read"),
@@ -223,7 +226,7 @@ def has_partition(spark: SparkSession, table: str, dt: str, hour: str) -> bool:
 
 def overwrite_hours(spark: SparkSession, batch: DataFrame, processed_root: str) -> None:
     """Write a batch of typed rows with (dt, hour) so that only the hours it holds are replaced."""
-    _writer_settings(spark)
+    prepare_writes(spark)
     write_hours(batch.select(*[f.name for f in MOVEMENT_PARTITIONED.fields]), processed_root)
 
 

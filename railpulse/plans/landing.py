@@ -122,7 +122,7 @@ def build_models(spark: SparkSession, movements: DataFrame, companies: DataFrame
     also prune old hour partitions of the movements table.
     Returns (model_name, row_count) for the tables written.
     """
-    hourly._writer_settings(spark)
+    hourly.prepare_writes(spark)
     fact_path = f"{out_root}/fct_movements"
     facts.fact_movements(movements, companies).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
