@@ -106,6 +106,7 @@ def start_status_counts(
     available_now: bool = False,
     interval: str = "30 seconds",
     compact_every: int = 100,
+    state_partitions: int = 16,
 ) -> StreamingQuery:
     """Keep running counts in checkpointed state and write the changed ones after each batch.
 
@@ -115,6 +116,10 @@ def start_status_counts(
     batches the generation is folded into one snapshot that starts a new
     generation, so readers list a bounded number of folders however long the
     stream runs. ``read_status_counts`` returns the current counts.
+
+    The state holds one row per (hour, status), small at any input volume,
+    so it lives in ``state_partitions`` partitions rather than the session's
+    shuffle width. The number is fixed in the checkpoint at the first start.
     """
     spark = movements.sparkSession
 
@@ -130,7 +135,14 @@ def start_status_counts(
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    # The query copies the session settings when it starts, so the width is
+    # set for the start only and the caller's session is left as it was.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
