@@ -71,3 +71,21 @@ def test_status_counts_stream_does_not_double_count(spark):
         tuple(r) for r in df.groupBy(F.date_trunc("hour", "actual_timestamp"), "variation_status").count().collect()
     )
     assert got == want
+
+
+def test_hourly_reads_of_a_stream_written_zone_follow_its_commit_log(spark):
+    from railpulse.sources.raw_zone import read_raw_zone
+
+    work = workspace(spark, "stream-hours")
+    batch = topic_files(spark, f"{work}/topic")
+    stream = parquet_stream(spark, f"{work}/topic", batch.schema)
+    for q in jobs.start_landing(stream, f"{work}/raw", f"{work}/rejects", f"{work}/cp", available_now=True):
+        control.drain(q)
+    # A stray file in an hour folder, as a failed micro-batch could leave; made up for the test.
+    hours = sorted({(r.dt, r.hour) for r in landable_lines(batch).collect()})
+    dt, hour = hours[0]
+    with open(f"{work}/raw/dt={dt}/hour={hour}/part-stray.txt", "w", encoding="utf-8") as f:
+        f.write('{"train_id": "stray"}\n')
+    got = read_raw_zone(spark, f"{work}/raw", [(dt, hour)]).collect()
+    assert got and all("stray" not in r.value for r in got)
+    assert {(r.dt, r.hour) for r in got} == {(dt, hour)}
