@@ -79,7 +79,12 @@ def read_processed(spark: SparkSession, processed_root: str, hours: Hours | None
 
 
 def ensure_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the movements table, partitioned by dt and hour, unless it exists."""
+    """Create the movements table, partitioned by dt and hour, unless it exists.
+
+    A database named in ``table`` ('rail.movements') is created first if absent.
+    """
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in MOVEMENT_PARTITIONED.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "

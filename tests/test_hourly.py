@@ -105,3 +105,9 @@ def test_run_one_hour_by_partition_id(spark, zones):
     assert [(r.dt, r.hour, r.rows_loaded) for r in audit] == [("2024-08-25", "05", 3)]
     assert hourly.read_table(spark, "t_one").count() == 3
     assert hourly.hour_of("2026102501") == ("2026-10-25", "01")
+
+
+def test_load_creates_the_named_database(spark, zones):
+    raw, processed, location = zones
+    hourly.run_hours(spark, raw, processed, "rail_test.movements", location)
+    assert hourly.read_table(spark, "rail_test.movements").count() == 3
