@@ -184,6 +184,10 @@ def duplicate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_movements(tables.movements(spark, data_dir))
 
 
+def resolved_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.resolved_movements(tables.movements(spark, data_dir))
+
+
 def unmatched_company_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_company_codes(
         tables.movements(spark, data_dir), tables.operating_companies(spark, data_dir)

@@ -48,6 +48,7 @@ PAIRS = {
     "hour_partition_id": (reports.hour_partition_id, audits.HOUR_PARTITION_ID_SQL),
     "misplaced_rows": (reports.misplaced_rows, audits.MISPLACED_ROWS_SQL),
     "duplicate_movements": (reports.duplicate_movements, audits.DUPLICATE_MOVEMENTS_SQL),
+    "resolved_movements": (reports.resolved_movements, audits.RESOLVED_MOVEMENTS_SQL),
     "unmatched_company_codes": (reports.unmatched_company_codes, audits.UNMATCHED_COMPANY_CODES_SQL),
     "company_code_fanout": (reports.company_code_fanout, audits.COMPANY_CODE_FANOUT_SQL),
     "off_route_flag_mismatch": (reports.off_route_flag_mismatch, audits.OFF_ROUTE_FLAG_MISMATCH_SQL),
