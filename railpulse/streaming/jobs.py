@@ -98,8 +98,13 @@ def status_counts(movements: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("record_count"))
 
 
-def start_status_counts(
-    movements: DataFrame,
+STATUS_KEYS = ["bucket_start", "variation_status"]
+STATUS_SCHEMA = "bucket_start timestamp, variation_status string, record_count bigint"
+
+
+def start_running_aggregate(
+    aggregated: DataFrame,
+    keys: list[str],
     table_root: str,
     checkpoint: str,
     *,
@@ -108,30 +113,34 @@ def start_status_counts(
     compact_every: int = 100,
     state_partitions: int = 16,
 ) -> StreamingQuery:
-    """Keep running counts in checkpointed state and write the changed ones after each batch.
-
-    In update mode each batch emits the new absolute count of every changed
-    (hour, status), so writing a batch twice after a restart changes nothing.
-    Changes go to ``gen=<g>/changes/batch_id=<n>``. Every ``compact_every``
-    batches the generation is folded into one snapshot that starts a new
-    generation, so readers list a bounded number of folders however long the
-    stream runs. ``read_status_counts`` returns the current counts.
-
-    The state holds one row per (hour, status), small at any input volume,
-    so it lives in ``state_partitions`` partitions rather than the session's
-    shuffle width. The number is fixed in the checkpoint at the first start.
+    """Keep a streaming aggregation in checkpointed state and write the changed groups after each batch.
+
+    ``aggregated`` is a streaming ``groupBy().agg()`` over ``keys`` whose values are
+    absolute (counts, sums, maxima), so in update mode each batch emits the
+    new value of every changed group and writing a batch twice after a
+    restart changes nothing. Changes go to ``gen=<g>/changes/batch_id=<n>``;
+    every ``compact_every`` batches the generation is folded into one
+    snapshot that starts a new generation, so readers list a bounded number
+    of folders however long the stream runs.
+
+    The state holds one row per group, so it lives in ``state_partitions``
+    partitions rather than the session's shuffle width; the number is fixed
+    in the checkpoint at the first start.
     """
-    spark = movements.sparkSession
+    spark = aggregated.sparkSession
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aggregated.schema.fields)
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         gen = latest_generation(spark, table_root)
         changed.write.mode("overwrite").parquet(f"{table_root}/gen={gen}/changes/batch_id={batch_id}")
         if batch_id - gen >= compact_every:
-            snapshot = read_generation(spark, table_root, gen).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            snapshot.write.mode("overwrite").parquet(f"{table_root}/gen={batch_id}/snapshot")
+            snapshot = read_generation(spark, table_root, gen, keys, schema)
+            snapshot.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                f"{table_root}/gen={batch_id}/snapshot"
+            )
 
     writer = (
-        status_counts(movements).writeStream.outputMode("update")
+        aggregated.writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
     )
@@ -145,6 +154,11 @@ def start_status_counts(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def start_status_counts(movements: DataFrame, table_root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Running counts per hour and status, written after each batch (see ``start_running_aggregate``)."""
+    return start_running_aggregate(status_counts(movements), STATUS_KEYS, table_root, checkpoint, **options)
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -164,25 +178,41 @@ def latest_generation(spark: SparkSession, table_root: str) -> int:
     return max(done, default=-1)
 
 
-_CHANGES = "bucket_start timestamp, variation_status string, record_count bigint"
-
-
-def read_generation(spark: SparkSession, table_root: str, gen: int) -> DataFrame:
-    """The counts of one generation: its snapshot overlaid with the changes written after it."""
+def read_generation(spark: SparkSession, table_root: str, gen: int, keys: list[str], schema: str) -> DataFrame:
+    """The values of one generation: its snapshot overlaid with the changes written after it."""
     base = f"{table_root}/gen={gen}"
     parts = []
     if gen >= 0:
-        parts.append(spark.read.schema(_CHANGES + ", batch_id bigint").parquet(f"{base}/snapshot"))
+        parts.append(spark.read.schema(schema + ", batch_id bigint").parquet(f"{base}/snapshot"))
     if "changes" in _children(spark, base):
-        parts.append(spark.read.schema(_CHANGES + ", batch_id bigint").parquet(f"{base}/changes"))
+        parts.append(spark.read.schema(schema + ", batch_id bigint").parquet(f"{base}/changes"))
     if not parts:
-        return spark.createDataFrame([], _CHANGES)
+        return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy("bucket_start", "variation_status").agg(
-        F.max_by("record_count", "batch_id").alias("record_count")
-    )
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_running(spark: SparkSession, table_root: str, keys: list[str], schema: str) -> DataFrame:
+    """The current values of a running aggregate: the latest write of each group."""
+    return read_generation(spark, table_root, latest_generation(spark, table_root), keys, schema)
 
 
 def read_status_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current counts: for each (bucket, status), the value of the latest batch that changed it."""
-    return read_generation(spark, table_root, latest_generation(spark, table_root))
+    """The current counts per (bucket, status)."""
+    return read_running(spark, table_root, STATUS_KEYS, STATUS_SCHEMA)
+
+
+LAG_KEYS = ["event_hour"]
+LAG_SCHEMA = "event_hour timestamp, record_count bigint, late_count bigint, max_lag_seconds double"
+
+
+def start_landing_lag(records: DataFrame, table_root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Running landing lag per event hour as topic records arrive (see ``topic.landing_lag``)."""
+    return start_running_aggregate(topic.landing_lag(records), LAG_KEYS, table_root, checkpoint, **options)
+
+
+def read_landing_lag(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current landing lag per event hour."""
+    return read_running(spark, table_root, LAG_KEYS, LAG_SCHEMA)
