@@ -110,6 +110,20 @@ def location_late_counts(movements: DataFrame) -> DataFrame:
     )
 
 
+def location_company_late_share(fact: DataFrame) -> DataFrame:
+    """Records, LATE records and LATE percentage per (reporting location, company).
+
+    Read next to the per-location and per-company figures, it tells whether
+    lateness follows the place or the operator. ``fact`` must carry
+    ``loc_stanox``.
+    """
+    return (
+        fact.groupBy("loc_stanox", "company_name")
+        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status() == LATE).alias("late_count"))
+        .withColumn("pct_late", _pct("late_count", "record_count"))
+    )
+
+
 # Expected-result SQL (DuckDB dialect) for the dashboard figures over the fact.
 _MEASURES_SQL = """count(*) AS record_count,
        count(*) FILTER (WHERE variation_status = 'LATE') AS late_count,
@@ -154,3 +168,11 @@ SELECT loc_stanox, count(*) AS record_count, count(*) FILTER (WHERE variation_st
        100.0 * count(*) FILTER (WHERE variation_status = 'LATE') / count(*) AS pct_late
 FROM movements GROUP BY 1
 """
+
+LOCATION_COMPANY_LATE_SHARE_SQL = """
+SELECT m.loc_stanox, c.company_name, count(*) AS record_count,
+       count(*) FILTER (WHERE m.variation_status = 'LATE') AS late_count,
+       100.0 * count(*) FILTER (WHERE m.variation_status = 'LATE') / count(*) AS pct_late
+FROM movements m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id
+GROUP BY 1, 2
+"""

@@ -145,6 +145,14 @@ def location_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.location_late_counts(tables.movements(spark, data_dir))
 
 
+def location_company_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    fact = facts.fact_movements(
+        tables.movements(spark, data_dir), tables.operating_companies(spark, data_dir), "loc_stanox"
+    )
+    return overview.location_company_late_share(fact)
+
+
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_not_null(stg_movements(spark, data_dir), stg_companies(spark, data_dir))
 

@@ -40,6 +40,10 @@ PAIRS = {
     "daily_punctuality": (reports.daily_punctuality, overview.DAILY_PUNCTUALITY_SQL),
     "company_daily_punctuality": (reports.company_daily_punctuality, overview.COMPANY_DAILY_PUNCTUALITY_SQL),
     "location_late_counts": (reports.location_late_counts, overview.LOCATION_LATE_COUNTS_SQL),
+    "location_company_late_share": (
+        reports.location_company_late_share,
+        overview.LOCATION_COMPANY_LATE_SHARE_SQL,
+    ),
     "dq_not_null": (reports.dq_not_null, quality.DQ_NOT_NULL_SQL),
     "dq_accepted_values": (reports.dq_accepted_values, quality.DQ_ACCEPTED_VALUES_SQL),
     "dq_unique": (reports.dq_unique, quality.DQ_UNIQUE_SQL),
