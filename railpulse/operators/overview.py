@@ -110,6 +110,19 @@ def location_late_counts(movements: DataFrame) -> DataFrame:
     )
 
 
+def segment_punctuality(movements: DataFrame) -> DataFrame:
+    """Records, LATE records and LATE percentage per line segment (reporting location to next one).
+
+    Segments are (``loc_stanox``, ``next_report_stanox``) as stored, NULL a
+    value of either; no company join, so no code is counted twice.
+    """
+    return (
+        movements.groupBy("loc_stanox", "next_report_stanox")
+        .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(_status() == LATE).alias("late_count"))
+        .withColumn("pct_late", _pct("late_count", "record_count"))
+    )
+
+
 def location_company_late_share(fact: DataFrame) -> DataFrame:
     """Records, LATE records and LATE percentage per (reporting location, company).
 
@@ -176,3 +189,10 @@ SELECT m.loc_stanox, c.company_name, count(*) AS record_count,
 FROM movements m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id
 GROUP BY 1, 2
 """
+
+SEGMENT_PUNCTUALITY_SQL = """
+SELECT loc_stanox, next_report_stanox, count(*) AS record_count,
+       count(*) FILTER (WHERE variation_status = 'LATE') AS late_count,
+       100.0 * count(*) FILTER (WHERE variation_status = 'LATE') / count(*) AS pct_late
+FROM movements GROUP BY 1, 2
+"""

@@ -145,6 +145,10 @@ def location_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.location_late_counts(tables.movements(spark, data_dir))
 
 
+def segment_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.segment_punctuality(tables.movements(spark, data_dir))
+
+
 def location_company_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     fact = facts.fact_movements(

@@ -40,6 +40,7 @@ PAIRS = {
     "daily_punctuality": (reports.daily_punctuality, overview.DAILY_PUNCTUALITY_SQL),
     "company_daily_punctuality": (reports.company_daily_punctuality, overview.COMPANY_DAILY_PUNCTUALITY_SQL),
     "location_late_counts": (reports.location_late_counts, overview.LOCATION_LATE_COUNTS_SQL),
+    "segment_punctuality": (reports.segment_punctuality, overview.SEGMENT_PUNCTUALITY_SQL),
     "location_company_late_share": (
         reports.location_company_late_share,
         overview.LOCATION_COMPANY_LATE_SHARE_SQL,
