@@ -55,3 +55,18 @@ def test_loaded_table_window_prunes_hour_partitions(spark, tmp_path):
     scan = [line for line in text.splitlines() if "PartitionFilters" in line][0]
     assert "dt" in scan.split("PartitionFilters:")[1].split("]")[0]
     assert [r.train_id for r in pruned.collect()] == ["b"]
+
+
+def test_reports_shuffle_once_on_their_group_keys(spark, sf0001):
+    one_shuffle = [
+        reports.never_late_trains, reports.company_status_counts, reports.company_punctuality,
+        reports.late_by_hour, reports.top_off_route_train, reports.status_timeseries,
+        reports.approx_distinct_trains_by_company,
+    ]
+    for job in one_shuffle:
+        text = plan(job(spark, sf0001))
+        assert text.count("Exchange hashpartitioning") == 1, job.__name__
+        assert "SortMergeJoin" not in text and "CartesianProduct" not in text, job.__name__
+    # Exact distinct counts use the two-phase distinct plan: one more exchange, of partial rows.
+    for job in (reports.distinct_trains_by_company, reports.train_day_summary):
+        assert plan(job(spark, sf0001)).count("Exchange hashpartitioning") == 2, job.__name__
