@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -79,8 +78,6 @@ FRAME_MESSAGE = StructType(
     ]
 )
 
-FRAME = ArrayType(FRAME_MESSAGE)
-
 # The record shape of the movement topic as a broker source delivers it.
 TOPIC_RECORD = StructType(
     [

@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.jsontext import is_json_array
 from railpulse.functions.times import epoch_ms_to_instant, london_text
-from railpulse.schemas import FRAME, MOVEMENT_FIELDS, MOVEMENT_TEXT, TIMESTAMP_FIELDS
+from railpulse.schemas import FRAME_MESSAGE, MOVEMENT_FIELDS, MOVEMENT_TEXT, TIMESTAMP_FIELDS
 
 MOVEMENT_TYPE = "0003"
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``messages``, the parsed array, keeping only frames whose body is one valid JSON array."""
-    valid = is_json_array("body")
-    return frames.withColumn("messages", F.when(valid, F.from_json("body", FRAME))).where(
-        F.col("messages").isNotNull()
-    )
+    """Add ``messages``, the parsed array, keeping only frames whose body is one valid JSON array.
+
+    The array is read as the raw text of each element, then each element as
+    a message, so an element that is not an object is still a message (with
+    no type) instead of voiding its whole frame. The filter tests the body
+    text only, so the parse itself runs once per frame.
+    """
+    elements = F.from_json("body", "array<string>")
+    messages = F.transform(elements, lambda e: F.from_json(e, FRAME_MESSAGE))
+    return frames.where(is_json_array("body")).withColumn("messages", messages)
 
 
 def explode_frames(frames: DataFrame) -> DataFrame:

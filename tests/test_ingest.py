@@ -36,11 +36,14 @@ def test_frames_keep_movements_and_count_the_rest(spark):
         "[]",
         '[{"header": {"msg_type": "0003"}, "body": {"actual_ti',
         '[{"header": {"msg_type": "0001"}}] trailing',
+        '[7, {"header": {"msg_type": "0003"}, "body": {"train_id": "T9"}}]',
     ]
     df = frames_df(spark, frames)
     counts = sorted(tuple(r) for r in feed.frame_message_counts(df).collect())
-    assert counts == [(0, 2, 1), (1, 0, 0)]
-    out = {r.msg_index: r for r in feed.normalize_movements(df).collect()}
+    assert counts == [(0, 2, 1), (1, 0, 0), (4, 1, 1)]
+    untyped = [r for r in feed.explode_frames(df).collect() if r.frame_id == 4 and r.msg_index == 0]
+    assert len(untyped) == 1 and untyped[0].msg_type is None and untyped[0].body is None
+    out = {r.msg_index: r for r in feed.normalize_movements(df).where("frame_id = 0").collect()}
     assert sorted(out) == [0, 2]
     assert out[0].actual_timestamp == "2024-08-25 06:00:00.123000+01:00"
     assert out[0].route == "2" and out[0].direction_ind == "UP"
