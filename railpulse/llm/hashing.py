@@ -75,12 +75,14 @@ class Words:
     _ends: np.ndarray
     _inverse: np.ndarray
 
-    def prefixes(self, n_bytes: int) -> np.ndarray:
-        """The hash of each word's first bytes, or of the whole word if it is shorter."""
-        ends = np.minimum(self._starts + n_bytes, self._ends)
-        return mix((self._sums[ends] - self._sums[self._starts]) * self._inverse[self._starts])
-
-    def suffixes(self, n_bytes: int) -> np.ndarray:
+    def beginnings(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and hash of the first bytes of each longer word, unlike any whole word's hash."""
+        longer = np.flatnonzero(self._ends - self._starts > n_bytes)
+        starts = self._starts[longer]
+        value = (self._sums[starts + n_bytes] - self._sums[starts]) * self._inverse[starts]
+        return self.text[longer], mix(value + U64(n_bytes))
+
+    def endings(self, n_bytes: int) -> np.ndarray:
         """The hash of each word's last bytes, or of the whole word if it is shorter."""
         starts = np.maximum(self._ends - n_bytes, self._starts)
         return mix((self._sums[self._ends] - self._sums[starts]) * self._inverse[starts])

@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railpulse.llm.fingerprints import edited_fingerprints
 from railpulse.llm.near_duplicates import near_duplicates
 from railpulse.llm.tables import read
+from railpulse.llm.toxicity import REJECTED_SCORE, label_model, toxicity
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate component on four-word shingles, and whether it is the one kept."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=4)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that never sees the labels of a held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read(spark, folder, "documents")
+    model = label_model(documents, read(spark, folder, "labels").where(~held_out))
+    scored = toxicity(documents.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= REJECTED_SCORE).cast("int").alias("predicted")
+    )
+
+
+def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint beside those of an edited text and of the next document."""
+    return edited_fingerprints(read(spark, folder, "documents"))
