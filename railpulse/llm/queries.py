@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.fingerprints import edited_fingerprints
+from railpulse.llm.mixing import mixed
 from railpulse.llm.near_duplicates import near_duplicates
+from railpulse.llm.packing import packed
+from railpulse.llm.sharding import sharded
 from railpulse.llm.tables import read
 from railpulse.llm.toxicity import REJECTED_SCORE, label_model, toxicity
 
@@ -30,3 +33,21 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint beside those of an edited text and of the next document."""
     return edited_fingerprints(read(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in a mix of sources weighted by the square root of their size."""
+    return mixed(read(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 16 shards of near-equal bytes."""
+    found = sharded(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of 4096 tokens."""
+    return packed(read(spark, folder, "documents"))
