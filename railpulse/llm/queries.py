@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.fingerprints import edited_fingerprints
+from railpulse.llm.main_text import main_texts
 from railpulse.llm.mixing import mixed
 from railpulse.llm.near_duplicates import near_duplicates
 from railpulse.llm.packing import packed
 from railpulse.llm.sharding import sharded
 from railpulse.llm.tables import read
+from railpulse.llm.topk_search import top_k
 from railpulse.llm.toxicity import REJECTED_SCORE, label_model, toxicity
 
 
@@ -51,3 +53,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 4096 tokens."""
     return packed(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product with each fiftieth one."""
+    return top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    found = main_texts(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
