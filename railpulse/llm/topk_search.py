@@ -1,15 +1,15 @@
 """Exact top-k inner-product search over an impact-ordered index.
 
-Vectors are indexed in blocks. For each dimension, a block lists its vectors by
-falling component, so runs of equal components are posting segments of one
-impact. A query takes segments score at a time, highest impact first, and adds
-them to accumulators. What is still unread can add no more than the next
-impact of each dimension, so vectors whose accumulator can't reach the k-th
-best exact score any more are out. The search stops on that proof, once few
-possible members are left, and rescores those exactly.
-
-Blocks of queries meet blocks of the index as single rows, each pair in a task
-step of its own, and only k candidates for each query and block go on.
+Vectors are indexed in blocks. A component's impact is its size, quantised to
+powers of two, and all components of one impact form a posting segment. A block
+of queries takes the segments score at a time, highest impact first, and adds
+them to one accumulator for each query and vector. What is still unread of a
+vector can add no more than its length times the query's, so vectors that can't
+reach the k-th best score any more are out. The search stops on that proof,
+once few possible members are left, and rescores those exactly as integers.
+
+Each pair of a query block and an index block is one row that one task step
+works on, and only k candidates for each query and index block go on.
 """
 
 from __future__ import annotations
@@ -29,54 +29,36 @@ QUERY_BLOCK = 512
 
 
 class ImpactIndex:
-    """Posting lists of a block of integer vectors, one list for each dimension."""
+    """Posting segments of a block of integer vectors, by falling impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        order = np.argsort(ids)
-        self.ids, self.vectors = ids[order], vectors[order]
-        rising = np.argsort(self.vectors, axis=0, kind="stable").T
-        self.postings = np.ascontiguousarray(rising)
-        self.impacts = np.take_along_axis(np.ascontiguousarray(self.vectors.T), self.postings, axis=1)
-
-    def top(self, query: np.ndarray, k: int, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors other than ``skip``, ties to smaller ids."""
-        n, used = len(self.ids), np.flatnonzero(query)
-        reached = np.zeros(n, dtype=np.int64)
-        unread = np.full(n, 0, dtype=np.int64)
-        # A dimension's list is read from the end where its impact on this query is highest.
-        at = {d: (n if query[d] > 0 else 0) for d in used}
-        highest = max((max(query[d] * self.impacts[d][0], query[d] * self.impacts[d][-1]) for d in used), default=0)
-        own = np.searchsorted(self.ids, skip) if skip is not None else n
-        others = np.ones(n, dtype=bool)
-        if own < n and self.ids[own] == skip:
-            others[own] = False
-        k = min(k, int(others.sum()))
-        if not k:
-            return self.ids[:0], reached[:0]
-        for level in (max(int(highest) // 8, 0), 0):
-            for d in used:
-                weight, old = query[d], at[d]
-                if weight > 0:
-                    new = int(np.searchsorted(self.impacts[d], level / weight, side="right"))
-                    part = slice(new, max(old, new))
-                else:
-                    new = int(np.searchsorted(self.impacts[d], level / weight, side="left"))
-                    part = slice(old, max(old, new))
-                at[d] = new
-                found = self.postings[d][part]
-                reached[found] += weight * self.impacts[d][part]
-                if level:
-                    unread[found] += 1
-            # Each unread component adds ``level`` at most.
-            bound = reached + level * (len(used) - unread) if level else reached
-            best = np.argpartition(np.where(others, reached, np.iinfo(np.int64).min), n - k)[n - k :]
-            proven = np.sort(self.vectors[best] @ query)[0]
-            possible = np.flatnonzero((bound >= proven) & others)
-            if len(possible) <= max(n // 16, k):
+        self.ids, self.vectors = ids, vectors
+        impacts = np.frexp(np.abs(vectors).astype(np.float64))[1]
+        self.segments = [np.where(impacts == level, vectors, 0).astype(np.float64) for level in np.unique(impacts)[::-1]]
+
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the ``k`` best vectors but its own, ties to smaller ids."""
+        n = len(self.ids)
+        asked = queries.astype(np.float64)
+        lengths = np.sqrt((asked**2).sum(axis=1))[:, None]
+        unread = (self.vectors.astype(np.float64) ** 2).sum(axis=1)
+        reached = np.where(query_ids[:, None] == self.ids[None, :], -np.inf, 0.0)
+        possible = np.isfinite(reached)
+        for segment in self.segments if n > k else []:
+            reached += asked @ segment.T
+            unread = np.maximum(unread - (segment**2).sum(axis=1), 0)
+            slack = lengths * np.sqrt(unread) * (1 + 1e-9) + 1
+            proven = np.partition(reached - slack, n - k, axis=1)[:, n - k, None]
+            possible = np.isfinite(reached) & (reached + slack >= proven)
+            if possible.sum() <= len(queries) * (k + n // 64):
                 break
-        scores = self.vectors[possible] @ query
-        order = np.lexsort((self.ids[possible], -scores))[:k]
-        return self.ids[possible][order], scores[order]
+        out = []
+        for query, members in zip(queries, possible, strict=True):
+            own = np.flatnonzero(members)
+            scores = self.vectors[own] @ query
+            order = np.lexsort((self.ids[own], -scores))[:k]
+            out.append((self.ids[own][order], scores[order]))
+        return out
 
 
 def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -131,19 +113,17 @@ def top_k(
             for row in batch.itertuples():
                 ids, query_ids = read(row.ids), read(row.query_ids)
                 block = ImpactIndex(ids, read(row.vectors).reshape(len(ids), -1))
-                found = [
-                    (query_id, *block.top(query, k, int(query_id)))
-                    for query_id, query in zip(query_ids, read(row.query_vectors).reshape(len(query_ids), -1), strict=True)
-                ]
+                found = block.top(query_ids, read(row.query_vectors).reshape(len(query_ids), -1), k)
                 yield pd.DataFrame(
                     {
-                        "query_id": np.repeat(query_ids, [len(best) for _, best, _ in found]),
-                        "id": np.concatenate([best for _, best, _ in found]),
-                        "score": np.concatenate([scores for _, _, scores in found]),
+                        "query_id": np.repeat(query_ids, [len(best) for best, _ in found]),
+                        "id": np.concatenate([best for best, _ in found]),
+                        "score": np.concatenate([scores for _, scores in found]),
                     }
                 )
 
-    pairs = wide.join(asked, ["block", "asked"]).select("ids", "vectors", "query_ids", "query_vectors")
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = wide.join(asked, ["block", "asked"]).repartition(n_tasks, "block", "asked").select("ids", "vectors", "query_ids", "query_vectors")
     best = pairs.mapInPandas(search, "query_id long, id long, score long")
     rank = F.expr("row_number() over (partition by query_id order by score desc, id)")
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
