@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.fingerprints import edited_fingerprints
+from railpulse.llm.language_model import log_probabilities
 from railpulse.llm.main_text import main_texts
 from railpulse.llm.mixing import mixed
 from railpulse.llm.near_duplicates import near_duplicates
@@ -64,3 +65,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and the like."""
     found = main_texts(read(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability, by a model that never reads a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = log_probabilities(read(spark, folder, "documents"), ~held_out)
+    return found.withColumn("held_out", held_out)
