@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railpulse.llm.fingerprints import edited_fingerprints
 from railpulse.llm.language_model import log_probabilities
+from railpulse.llm.line_dedup import repeated_lines
 from railpulse.llm.main_text import main_texts
 from railpulse.llm.mixing import mixed
 from railpulse.llm.near_duplicates import near_duplicates
@@ -72,3 +73,8 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     found = log_probabilities(read(spark, folder, "documents"), ~held_out)
     return found.withColumn("held_out", held_out)
+
+
+def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document and whether it stays or repeats an earlier one."""
+    return repeated_lines(read(spark, folder, "documents"))
