@@ -25,6 +25,9 @@ SIMILARITY = 0.8
 #: Up to nine characters from each word's beginning, and from every eighth character of longer words.
 SHINGLE = r"(?s)(?=(.{1,9}))\S{1,8}\s*"
 ORDERINGS = 16
+WHITE_SPACE = " \t\r\f\v"
+#: Values of a first, coarse filter on keys, which bound what is broadcast.
+FILTER_VALUES = 1 << 21
 
 
 def _plane_lines() -> list[list[int]]:
@@ -41,8 +44,7 @@ def _shingles(line: Column) -> Column:
 def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that holds more than white space, with a hash of its trimmed text."""
     rows = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    line = F.regexp_replace("line", r"^\s+|\s+$", "")
-    return rows.select("id", "line_no", line.alias("line")).where("line != ''").withColumn("key", F.xxhash64("line"))
+    return rows.select("id", "line_no", F.trim("line", F.lit(WHITE_SPACE)).alias("line")).where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
 def _similar_pairs(lines: DataFrame) -> DataFrame:
@@ -51,14 +53,18 @@ def _similar_pairs(lines: DataFrame) -> DataFrame:
     # XOR with a constant puts the hashes in another order.
     salts = [(0x9E3779B1 * (i + 1) & 0xFFFFFFFF) - (1 << 31) for i in range(ORDERINGS)]
     minima = hashes.groupBy("key").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{i}") for i, s in enumerate(salts)))
-    bands = F.array(*(F.hash(F.lit(b), *(f"m{i}" for i in points)) for b, points in enumerate(_plane_lines())))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in points)) for b, points in enumerate(_plane_lines())))
     banded = minima.select("key", F.explode(bands).alias("band"))
     first = F.expr("first_value(key) over (partition by band order by hash(key, band), key)")
     pairs = banded.withColumn("first", first).where("key != first")
     pairs = stored(pairs.select(F.greatest("key", "first").alias("a"), F.least("key", "first").alias("b")).distinct(), "pairs")
 
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = lines.select("key", "line").join(needed, "key").groupBy("key").agg(F.first("line").alias("line"))
+    # The coarse filter leaves most other lines out before their text is shuffled.
+    coarse = F.pmod("key", F.lit(FILTER_VALUES))
+    near = F.broadcast(needed.select(coarse.alias("coarse")).distinct())
+    likely = lines.select("key", "line", coarse.alias("coarse")).join(near, "coarse", "left_semi")
+    texts = likely.select("key", "line").join(needed, "key").groupBy("key").agg(F.first("line").alias("line"))
     sets = stored(texts.select("key", F.array_distinct(_shingles(F.col("line"))).alias("set")), "line-sets")
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("x")), "a")
     both = both.join(sets.select(F.col("key").alias("b"), F.col("set").alias("y")), "b")

@@ -30,7 +30,7 @@ PACKED_AT_ONCE = 100_000
 FAN_IN = 8
 HANDED_ON = 256
 #: Distinct words whose ids a worker keeps; it forgets all and starts again beyond that.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 #: Python splits at these control characters, the tokenizer doesn't.
 _ODD_SPACES = frozenset("\x1c\x1d\x1e\x1f")
@@ -53,9 +53,14 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; one call for all is far cheaper than one for each."""
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        data = np.array(found.ids, dtype="<u4").tobytes()
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        first = np.cumsum([0, *(len(w) + 1 for w in words)])
+        cuts = (4 * np.searchsorted(starts, first)).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def ids(self, text: str) -> bytes:
         if not _ODD_SPACES.isdisjoint(text):
