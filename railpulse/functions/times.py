@@ -15,11 +15,11 @@ LONDON = "Europe/London"
 
 # A usable timestamp text: a date, a space or 'T', a time with an optional
 # fraction, then an optional 'Z' or numeric offset. No zone means UTC.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
-# Whole epoch milliseconds: an optional sign and at most 15 digits, which
-# covers every instant Spark can represent without overflow.
-EPOCH_MS = r"^-?[0-9]{1,15}$"
+# Whole epoch milliseconds, and the largest that fits an instant's microseconds.
+EPOCH_MS = r"^-?[0-9]+\z"
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def _col(c) -> Column:
@@ -29,7 +29,8 @@ def _col(c) -> Column:
 def epoch_ms_to_instant(text) -> Column:
     """Epoch-millisecond text to an instant; empty, absent or non-integer text gives NULL."""
     t = _col(text)
-    return F.when(t.rlike(EPOCH_MS), F.timestamp_millis(t.cast("long")))
+    ms = F.when(t.rlike(EPOCH_MS), t.try_cast("long"))
+    return F.timestamp_millis(F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms))
 
 
 def parse_instant(text) -> Column:

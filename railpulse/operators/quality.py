@@ -114,14 +114,16 @@ def dq_report(spark: SparkSession, stg_movements: DataFrame, stg_companies: Data
     """All fourteen checks, one row each, with failures and pass flag.
 
     The movement checks share one aggregation over the staged table, the
-    company checks one over the lookup.
+    company checks one over the lookup. A missing column counts as NULL.
     """
     m_entries = [(STG_MOVEMENTS, c, "not_null", f"n_{c}") for t, c in NOT_NULL if t == STG_MOVEMENTS]
     m_aggs = [F.count_if(F.col(c).isNull()).alias(f"n_{c}") for t, c in NOT_NULL if t == STG_MOVEMENTS]
     for col in ACCEPTED:
         m_entries.append((STG_MOVEMENTS, col, "accepted_values", f"a_{col}"))
         m_aggs.append(F.count_if(_outside(col)).alias(f"a_{col}"))
-    movement_rows = _stack(stg_movements.agg(*m_aggs), m_entries)
+    checked = dict.fromkeys([*(c for t, c in NOT_NULL if t == STG_MOVEMENTS), *ACCEPTED])
+    absent = [F.lit(None).cast("string").alias(c) for c in checked if c not in stg_movements.columns]
+    movement_rows = _stack(stg_movements.select("*", *absent).agg(*m_aggs), m_entries)
 
     counted = stg_companies.withColumn(
         "_copies", F.count(F.lit(1)).over(Window.partitionBy("toc_id"))

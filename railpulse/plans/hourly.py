@@ -24,8 +24,8 @@ from railpulse.functions.jsontext import is_json_object
 from railpulse.functions.times import parse_instant, utc_date_text, utc_hour_text
 from railpulse.operators.audits import in_own_hour
 from railpulse.schemas import MOVEMENT_FIELDS, MOVEMENT_PARTITIONED, PARTITION_COLUMNS
-from railpulse.session import use_utc
-from railpulse.sources.raw_zone import read_raw_zone, typed_lines
+from railpulse.session import use_utc, workspace
+from railpulse.sources.raw_zone import path_exists, read_raw_zone, typed_lines
 
 Hours = list[tuple[str, str]]
 
@@ -70,8 +70,18 @@ def transform_hours(spark: SparkSession, raw_root: str, processed_root: str, hou
     return True
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
 def read_processed(spark: SparkSession, processed_root: str, hours: Hours | None = None) -> DataFrame:
-    """The processed zone with its declared schema; ``hours`` prune the folders read."""
+    """The processed zone with its declared schema; ``hours`` prune the folders read.
+
+    A zone that doesn't exist yet has no rows.
+    """
+    if not path_exists(spark, processed_root):
+        path = f"{workspace(spark, 'empty-zone')}/processed"
+        spark.createDataFrame([], MOVEMENT_PARTITIONED).write.parquet(path)
+        return spark.read.schema(MOVEMENT_PARTITIONED).parquet(path)
     df = spark.read.schema(MOVEMENT_PARTITIONED).parquet(processed_root)
     if hours is not None:
         df = df.where(F.struct("dt", "hour").isin([F.struct(F.lit(d), F.lit(h)) for d, h in hours]))
@@ -82,14 +92,19 @@ def ensure_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the movements table, partitioned by dt and hour, unless it exists.
 
     A database named in ``table`` ('rail.movements') is created first if absent.
+    A table created over hour folders that are already there takes them in.
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    if spark.catalog.tableExists(table):
+        return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in MOVEMENT_PARTITIONED.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY (dt, hour) LOCATION '{location}'"
     )
+    if path_exists(spark, location):
+        spark.catalog.recoverPartitions(table)
 
 
 def load_hours(
@@ -205,12 +220,13 @@ def _load_frame(spark: SparkSession, processed: DataFrame, table: str, location:
     """Load the in-hour rows of ``processed``, then clear the audited hours that loaded nothing."""
     ensure_table(spark, table, location)
     loaded = processed.where(in_own_hour()).select(*[f.name for f in MOVEMENT_PARTITIONED.fields])
-    (
-        loaded.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    # An insert into a table follows this session setting only; without it every other hour would go.
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        loaded.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
     # The audit holds one row per hour; the emptied hours are a handful of
     # partition keys, and only those the table already has need clearing.
     for row in audit.where(F.col("rows_loaded") == 0).select(*PARTITION_COLUMNS).collect():

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from railpulse.operators import facts, marts
 from railpulse.plans import hourly
 from railpulse.plans.reports import REPORT_DATE, REPORT_DAYS
-from railpulse.schemas import PARTITION_COLUMNS, RAW_TEXT
+from railpulse.schemas import PARTITION_COLUMNS
 from railpulse.session import use_utc, workspace
 from railpulse.sources import feed, tables, topic
+from railpulse.sources.raw_zone import batch_root, read_raw_zone
 
 
 def landable_lines(records: DataFrame) -> DataFrame:
@@ -33,7 +34,9 @@ def landable_lines(records: DataFrame) -> DataFrame:
 def land_raw(records: DataFrame, raw_root: str, reject_root: str | None = None) -> DataFrame:
     """Append landable records to the raw zone and return the rejects.
 
-    Files are appended under ``dt=YYYY-MM-DD/hour=HH``; Spark names each file
+    Batches land beside the folders that a landing stream writes
+    (``batch_root``), and readers of the zone take both. Files are appended under
+    ``dt=YYYY-MM-DD/hour=HH``; Spark names each file
     uniquely per write, so a new batch never replaces an earlier one. The
     ``rebalance`` hint keeps one busy hour from becoming one huge file and
     quiet hours from becoming many tiny ones. An empty batch writes nothing.
@@ -41,17 +44,17 @@ def land_raw(records: DataFrame, raw_root: str, reject_root: str | None = None)
     lines = landable_lines(records)
     if not lines.isEmpty():
         lines.hint("rebalance", *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).text(
-            raw_root
+            batch_root(raw_root)
         )
     rejects = topic.reject_messages(records)
     if reject_root is not None and not rejects.isEmpty():
-        rejects.write.mode("append").parquet(reject_root)
+        rejects.write.mode("append").parquet(batch_root(reject_root))
     return rejects
 
 
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     """The raw zone read back from its root as (dt, hour, line)."""
-    return spark.read.schema(RAW_TEXT).text(raw_root).select("dt", "hour", F.col("value").alias("line"))
+    return read_raw_zone(spark, raw_root).select("dt", "hour", F.col("value").alias("line"))
 
 
 def land_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,14 +203,19 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_unique(tables.operating_companies(spark, data_dir))
 
 
+def _checked_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movements under their staged names, also where columns are missing."""
+    return tables.movements(spark, data_dir).withColumnRenamed("actual_timestamp", "actual_timestamp_utc")
+
+
 def dq_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existence and type of the declared columns, from the schema alone."""
-    return quality.dq_schema(spark, stg_movements(spark, data_dir))
+    return quality.dq_schema(spark, _checked_movements(spark, data_dir))
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fourteen declared checks with failures and pass flags."""
-    return quality.dq_report(spark, stg_movements(spark, data_dir), stg_companies(spark, data_dir))
+    return quality.dq_report(spark, _checked_movements(spark, data_dir), stg_companies(spark, data_dir))
 
 
 def source_freshness(spark, data_dir, as_of=FRESHNESS_AS_OF) -> DataFrame:
