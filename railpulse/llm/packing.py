@@ -30,7 +30,7 @@ PACKED_AT_ONCE = 100_000
 FAN_IN = 8
 HANDED_ON = 256
 #: Distinct words whose ids a worker keeps; it forgets all and starts again beyond that.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 #: Python splits at these control characters, the tokenizer doesn't.
 _ODD_SPACES = frozenset("\x1c\x1d\x1e\x1f")
@@ -65,7 +65,8 @@ class WordTokenizer:
     def ids(self, text: str) -> bytes:
         if not _ODD_SPACES.isdisjoint(text):
             return self._encode([text])[0]
-        words, known = text.split(), self._known
+        # The tokenizer lowers case letter by letter, Python only the capital sigma by its place in the word.
+        words, known = (text if "\u03a3" in text else text.lower()).split(), self._known
         missing = [w for w in set(words) if w not in known]
         if missing:
             if len(known) > CACHED_WORDS:

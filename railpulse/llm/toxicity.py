@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from railpulse.llm.hashing import U64, Words, chunks
 
-#: Documents of each kind that the model is fitted on, at most.
+#: Documents of each kind that the model is fitted on, at most (about, as they are drawn by hash).
 MAX_TOXIC = 3000
 MAX_UNLABELLED = 6000
 #: Bytes of the word beginnings that are features besides whole words; they catch inflected forms.
@@ -66,7 +66,7 @@ class Model:
 
 
 def _sampled_features(rows: DataFrame, n: int) -> tuple[list[np.ndarray], int]:
-    """The distinct features of up to ``n`` texts chosen by hash."""
+    """The distinct features of about ``n`` texts chosen by hash, or of all if there are fewer."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +77,8 @@ def _sampled_features(rows: DataFrame, n: int) -> tuple[list[np.ndarray], int]:
                 packed = pa.array([np.unique(p).tobytes() for p in parts], pa.binary())
                 yield pa.RecordBatch.from_arrays([packed], names=["features"])
 
-    chosen = rows.select("text", F.xxhash64("id").alias("draw")).orderBy("draw").limit(n).select("text")
+    share = min(1.0, n / max(rows.count(), 1))
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
     found = chosen.mapInArrow(extract, "features binary").collect()
     return [np.frombuffer(r.features, dtype=np.uint64) for r in found], len(found)
 
@@ -92,9 +93,17 @@ def _fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, rounds:
     if not toxic or not other:
         return none
     seen, counts = np.unique(np.concatenate(toxic), return_counts=True)
-    also, others = np.unique(np.concatenate(other), return_counts=True)
-    at = np.minimum(np.searchsorted(also, seen), max(len(also) - 1, 0))
-    elsewhere = np.where(also[at] == seen, others[at], 0) if len(also) else np.zeros(len(seen))
+
+    def places(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and place among ``seen`` of the texts' features that toxic texts have."""
+        found = []
+        for text in texts:
+            at = np.minimum(np.searchsorted(seen, text), len(seen) - 1)
+            found.append(at[seen[at] == text].astype(np.int32))
+        return np.repeat(np.arange(len(texts)), [len(f) for f in found]), np.concatenate(found)
+
+    (pr, pc), (ur, uc) = places(toxic), places(other)
+    elsewhere = np.bincount(uc, minlength=len(seen))
     share, base = counts / len(toxic), elsewhere / len(other)
     clean = np.maximum(base - prior * share, 0) / (1 - prior) + 0.5 / len(other)
     # How surprising that many toxic texts would be if the feature had nothing to do with toxicity.
@@ -106,15 +115,11 @@ def _fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, rounds:
         return none
     features = np.sort(seen[best])
 
-    def rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        owner, found = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
-        column = np.minimum(np.searchsorted(features, found), len(features) - 1)
-        hit = features[column] == found
-        return owner[hit], column[hit]
-
-    (pr, pc), (ur, uc) = rows(toxic), rows(other)
+    column = np.full(len(seen), -1)
+    column[np.sort(best)] = np.arange(len(best))
+    pr, pc, ur, uc = pr[column[pc] >= 0], column[pc][column[pc] >= 0], ur[column[uc] >= 0], column[uc][column[uc] >= 0]
     # A weight must explain this many toxic texts that no other feature explains.
-    charge = prior * 0.3 * np.sqrt(len(toxic)) / len(toxic)
+    charge = prior * 0.15 * np.sqrt(len(toxic)) / len(toxic)
     weights, bias = np.zeros(len(features)), -2.0
     mean, square, step = np.zeros(len(features) + 1), np.zeros(len(features) + 1), 0.05
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
