@@ -18,63 +18,63 @@ from railpulse.llm.topk_search import top_k
 from railpulse.llm.toxicity import REJECTED_SCORE, label_model, toxicity
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate component on four-word shingles, and whether it is the one kept."""
-    return near_duplicates(read(spark, folder, "documents"), shingle_words=4)
+    return near_duplicates(read(spark, data_dir, "documents"), shingle_words=4)
 
 
-def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that never sees the labels of a held-out third."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    documents = read(spark, folder, "documents")
-    model = label_model(documents, read(spark, folder, "labels").where(~held_out))
+    documents = read(spark, data_dir, "documents")
+    model = label_model(documents, read(spark, data_dir, "labels").where(~held_out))
     scored = toxicity(documents.select("doc_id", "text"), model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= REJECTED_SCORE).cast("int").alias("predicted")
     )
 
 
-def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint beside those of an edited text and of the next document."""
-    return edited_fingerprints(read(spark, folder, "documents"))
+    return edited_fingerprints(read(spark, data_dir, "documents"))
 
 
-def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of sources weighted by the square root of their size."""
-    return mixed(read(spark, folder, "documents"))
+    return mixed(read(spark, data_dir, "documents"))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of 16 shards of near-equal bytes."""
-    found = sharded(read(spark, folder, "documents"))
+    found = sharded(read(spark, data_dir, "documents"))
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 4096 tokens."""
-    return packed(read(spark, folder, "documents"))
+    return packed(read(spark, data_dir, "documents"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product with each fiftieth one."""
-    return top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and the like."""
-    found = main_texts(read(spark, folder, "pages").select("page_id", "url", "html"))
+    found = main_texts(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability, by a model that never reads a held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    found = log_probabilities(read(spark, folder, "documents"), ~held_out)
+    found = log_probabilities(read(spark, data_dir, "documents"), ~held_out)
     return found.withColumn("held_out", held_out)
 
 
-def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every document and whether it stays or repeats an earlier one."""
-    return repeated_lines(read(spark, folder, "documents"))
+    return repeated_lines(read(spark, data_dir, "documents"))
