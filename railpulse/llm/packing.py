@@ -34,6 +34,8 @@ CACHED_WORDS = 1_000_000
 
 #: Python splits at these control characters, the tokenizer doesn't.
 _ODD_SPACES = frozenset("\x1c\x1d\x1e\x1f")
+#: ASCII punctuation that the tokenizer always splits from a letter before it; an apostrophe may join what follows.
+_CLOSING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _PIECE = pa.struct(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
@@ -67,14 +69,33 @@ class WordTokenizer:
             return self._encode([text])[0]
         # The tokenizer lowers case letter by letter, Python only the capital sigma by its place in the word.
         words, known = (text if "\u03a3" in text else text.lower()).split(), self._known
-        missing = [w for w in set(words) if w not in known]
+        missing = set(words).difference(known)
         if missing:
             if len(known) > CACHED_WORDS:
                 known.clear()
-                missing = list(set(words))
-            known.update(zip(missing, self._encode(missing), strict=True))
+                missing = set(words)
+            self._learn(missing)
         return b"".join(map(known.__getitem__, words))
 
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of new words.
+
+        A word with closing punctuation is put together from its two parts, unless it may name a special token.
+        """
+        known, new, joined = self._known, set(), []
+        for word in words:
+            stem = word.rstrip(_CLOSING)
+            if len(stem) < len(word) and stem[-1:].lower().isalpha() and "<|" not in word:
+                parts = stem, word[len(stem) :]
+                joined.append((word, *parts))
+                new.update(parts)
+            else:
+                new.add(word)
+        missing = list(new.difference(known))
+        if missing:
+            known.update(zip(missing, self._encode(missing), strict=True))
+        known.update((word, known[stem] + known[tail]) for word, stem, tail in joined)
+
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:

@@ -5,6 +5,7 @@ All documents, pages and labels are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -18,7 +19,7 @@ from railpulse.llm.language_model import log_probabilities
 from railpulse.llm.line_dedup import without_repeated_lines
 from railpulse.llm.main_text import main_text, main_texts
 from railpulse.llm.near_duplicates import near_duplicates
-from railpulse.llm.packing import best_fit, packed
+from railpulse.llm.packing import WordTokenizer, best_fit, packed
 from railpulse.llm.sharding import sharded
 from railpulse.llm.topk_search import top_k
 from railpulse.llm.toxicity import label_model, toxicity
@@ -127,6 +128,14 @@ def test_packing_keeps_every_token(documents, nothing, texts):
     assert packed(nothing).count() == 0
 
 
+def test_remembered_words_have_the_tokenizers_ids():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["a's, b'll.' 'tis' x'.", "\u0130. \u00df! \u03a3. \u00c9%%% e\u0301, ,\u0301", "7. \u00b2; don't... ---'s", "<|endoftext|>, x."]
+    for text in [*texts, *texts]:
+        whole = tokenizer._tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == whole
+
+
 def test_search_matches_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.normal(size=(150, 8)), np.ones((10, 8))])
