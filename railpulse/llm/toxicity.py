@@ -65,8 +65,12 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def _sampled_features(rows: DataFrame, n: int) -> tuple[list[np.ndarray], int]:
-    """The distinct features of about ``n`` texts chosen by hash, or of all if there are fewer."""
+#: For want of examples: every text scores near zero.
+NO_MODEL = Model(np.zeros(0, np.uint64), np.zeros(0), -4.0)
+
+
+def _sampled_features(rows: DataFrame, n: int) -> DataFrame:
+    """The distinct features, as bytes, of about ``n`` texts chosen by hash, or of all if there are fewer."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,8 +83,7 @@ def _sampled_features(rows: DataFrame, n: int) -> tuple[list[np.ndarray], int]:
 
     share = min(1.0, n / max(rows.count(), 1))
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
-    found = chosen.mapInArrow(extract, "features binary").collect()
-    return [np.frombuffer(r.features, dtype=np.uint64) for r in found], len(found)
+    return chosen.mapInArrow(extract, "features binary")
 
 
 def _fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, rounds: int = 400) -> Model:
@@ -89,9 +92,8 @@ def _fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, rounds:
     Only features over-represented among toxic texts get a weight, so text
     without any of them scores as the bias does.
     """
-    none = Model(np.zeros(0, np.uint64), np.zeros(0), -4.0)
     if not toxic or not other:
-        return none
+        return NO_MODEL
     seen, counts = np.unique(np.concatenate(toxic), return_counts=True)
 
     def places(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def _fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, rounds:
     chosen = np.flatnonzero((surprise > np.log(len(seen))) & (share > 8 * clean))
     best = chosen[np.argsort(-surprise[chosen], kind="stable")[:MAX_FEATURES]]
     if not len(best):
-        return none
+        return NO_MODEL
     features = np.sort(seen[best])
 
     column = np.full(len(seen), -1)
@@ -147,13 +149,26 @@ def train(texts: DataFrame, toxic: Column, prior: float) -> Model:
 
     ``toxic`` is true for confirmed toxic rows; the rest count as unlabelled.
     At most ``MAX_TOXIC`` and ``MAX_UNLABELLED`` texts are used, chosen by a
-    hash of their id. Without toxic rows every text scores near zero.
+    hash of their id. One task fits the model on this bounded sample, so only
+    the model reaches the driver. Without toxic rows every text scores near zero.
     """
     toxic = F.coalesce(toxic, F.lit(False))
-    positive, _ = _sampled_features(texts.where(toxic), MAX_TOXIC)
-    unlabelled, _ = _sampled_features(texts.where(~toxic), MAX_UNLABELLED)
-    # The sample leaves the confirmed rows out, so only their unseen fellows remain in it.
-    return _fit(positive, unlabelled, min(max(prior, 1e-3), 0.5))
+    # The unlabelled sample leaves the confirmed rows out, so only their unseen fellows remain in it.
+    prior = min(max(prior, 1e-3), 0.5)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        texts = [np.frombuffer(f, dtype=np.uint64) for f in sample.column("features").to_pylist()]
+        marks = sample.column("confirmed").to_pylist()
+        confirmed, others = ([t for t, m in zip(texts, marks, strict=True) if m == kind] for kind in (True, False))
+        found = _fit(confirmed, others, prior)
+        return pa.table({"features": [found.features.tobytes()], "weights": [found.weights.tobytes()], "bias": [found.bias]})
+
+    positive = _sampled_features(texts.where(toxic), MAX_TOXIC).withColumn("confirmed", F.lit(True))
+    unlabelled = _sampled_features(texts.where(~toxic), MAX_UNLABELLED).withColumn("confirmed", F.lit(False))
+    found = positive.union(unlabelled).groupBy().applyInArrow(fit, "features binary, weights binary, bias double").first()
+    if found is None:
+        return NO_MODEL
+    return Model(np.frombuffer(found.features, np.uint64), np.frombuffer(found.weights), found.bias)
 
 
 def label_model(documents: DataFrame, labels: DataFrame) -> Model:
