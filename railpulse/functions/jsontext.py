@@ -42,9 +42,11 @@ def is_json_object(text) -> Column:
 
 
 def is_json_array(text) -> Column:
-    """True when the text is exactly one JSON array, with nothing after it."""
+    """True when the text is exactly one standard JSON array, with nothing after it."""
     t = _col(text)
-    return _one_value(t) & F.coalesce(t.rlike(r"^[ \t\r\n]*\["), F.lit(False))
+    # The strict parser reads records, so the array is tested as the member of one.
+    strict = F.from_json(F.concat(F.lit('{"k":'), t, F.lit("}")), "_bad string", _STRICT)["_bad"].isNull()
+    return _one_value(t) & F.coalesce(t.rlike(r"^[ \t\r\n]*\["), F.lit(False)) & strict
 
 
 def is_single_json_value(text) -> Column:

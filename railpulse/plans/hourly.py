@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +189,16 @@ def hour_of(partition_id: str) -> tuple[str, str]:
     return f"{partition_id[:4]}-{partition_id[4:6]}-{partition_id[6:8]}", partition_id[8:]
 
 
+def hours_between(first: str, last: str) -> Hours:
+    """All hours from ``first`` to ``last``, both 'YYYYMMDDHH' and included, for the jobs that take hours.
+
+    Rerunning recent hours picks up files that landed late in their raw folders.
+    """
+    at, end = (datetime.strptime(" ".join(hour_of(p)), "%Y-%m-%d %H") for p in (first, last))
+    count = int((end - at).total_seconds()) // 3600 + 1
+    return [hour_of(f"{at + timedelta(hours=n):%Y%m%d%H}") for n in range(count)]
+
+
 def run_hour(spark: SparkSession, raw_root: str, processed_root: str, table: str, location: str,
              partition_id: str) -> DataFrame:
     """The hourly job for one hour 'YYYYMMDDHH': transform, check, load and audit it.

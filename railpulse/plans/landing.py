@@ -167,7 +167,7 @@ def frames_as_topic(frames: DataFrame) -> DataFrame:
     return feed.feed_to_topic(frames, keep=("received_at",)).select(
         F.lit("movements").alias("topic"),
         F.lit(0).alias("partition"),
-        (F.col("frame_id") * 1000 + F.col("msg_index")).cast("long").alias("offset"),
+        (F.shiftleft(F.col("frame_id").cast("long"), 24) + F.col("msg_index")).cast("long").alias("offset"),
         F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.lit(None).cast("binary").alias("key"),
