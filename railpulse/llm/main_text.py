@@ -5,15 +5,17 @@ page, the paths of the article hold long text with much punctuation in few
 pieces, and those of menus and notices hold short text without. For each path
 the characters and punctuation marks per piece are added up, smoothed over the
 neighbouring paths in page order, fused into one score, and compared with a
-threshold taken from the page itself. Paths through elements that never hold
-an article (menus, footers, forms, adverts and so on) are left out at once.
+threshold taken from the page itself. Elements that never hold an article
+(menus, footers, adverts and so on) are left out first, and so are elements
+that a class, id or role names so, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +23,21 @@ from pyspark.sql import functions as F
 #: Elements whose content is no text of the page.
 _RAW = ("script", "style", "noscript", "template", "textarea", "title", "svg", "math", "iframe", "object", "canvas")
 #: Elements that hold no article text.
-_ASIDE = frozenset("nav header footer aside form button select option dialog menu label fieldset head".split())
-#: Words of class, id and role names that mark such parts on any element.
+_ASIDE = frozenset("nav footer aside button select option dialog menu label head".split())
+#: Elements that hold none either, unless most of the page's text is in them.
+_DOUBTFUL = frozenset("header form fieldset".split())
+#: Words of class, id and role names that mark such parts on other elements.
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent"
     " cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
     " overlay pagination popup promo promoted promotion recommended related replies reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in one name, as in "comment-list". Others, as in "has-sidebar", give it another meaning.
+_PART_NAMES = frozenset(
+    "area bar block bottom box buttons container form icons inner item items left link links list main message panel"
+    " primary right secondary section site text top wrap wrapper".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that only style the text around them.
 _INLINE = frozenset(
@@ -36,40 +45,103 @@ _INLINE = frozenset(
     " tt u var wbr".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Elements that an opening tag of the same kind closes, as browsers do.
-_SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th")}
-_SELF_CLOSING |= {"th": ("td", "th"), "option": ("option",)}
+#: Elements that can stand inside a paragraph; any other one ends it.
+_IN_PARAGRAPH = _INLINE | frozenset("audio button label map meter output picture progress ruby rt rp select option video".split())
+#: Elements that an opening tag ends, as browsers do, if only styles, paragraphs and divisions are open inside them.
+_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
+_LOOSE = _INLINE | {"p", "div", "address"}
+#: Table parts: an opening tag ends all that is open inside the nearest of these.
+_TABLE = ("table", "tbody", "thead", "tfoot")
+_ROWS = {"tr": _TABLE, "td": ("tr", *_TABLE), "th": ("tr", *_TABLE), "tbody": ("table",), "thead": ("table",), "tfoot": ("table",)}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    if name in _ASIDE:
+class _Block(NamedTuple):
+    element: int
+    run: int  # the same for blocks that only an inline element separates
+    text: str
+    linked: int
+
+
+class _Elements:
+    """The elements of a page, numbered as they open; 0 is the page itself."""
+
+    def __init__(self) -> None:
+        self.parents = [0]
+        self.paths: list[tuple[str, ...]] = [()]
+        #: The nearest element around or at each one that its name marks as no article text, or 0.
+        self.marks = [0]
+        #: 2 inside an article element, 1 inside a main one.
+        self.zones = [0]
+
+    def add(self, parent: int, name: str, marked: bool) -> int:
+        number = len(self.parents)
+        self.parents.append(parent)
+        self.paths.append((*self.paths[parent], name))
+        self.marks.append(number if marked else self.marks[parent])
+        self.zones.append(max(self.zones[parent], {"article": 2, "main": 1}.get(name, 0)))
+        return number
+
+
+@lru_cache(1 << 12)
+def _names_aside(name: str) -> bool:
+    words = _WORD.findall(name)
+    return not _ASIDE_NAMES.isdisjoint(words) and all(w in _ASIDE_NAMES or w in _PART_NAMES for w in words)
+
+
+def _is_marked(name: str, attributes: str, zone: int) -> bool:
+    """Whether an element's tag or names say that it holds no article text."""
+    if name in ("html", "body", "main") or name == "article" and zone < 2:
+        return False
+    if name in _DOUBTFUL and not (name == "header" and zone):
         return True
     return bool(attributes) and any(
-        not _ASIDE_NAMES.isdisjoint(_WORD.findall("".join(found).lower())) for found in _NAMES.findall(attributes)
+        _names_aside(one) for found in _NAMES.findall(attributes) for one in "".join(found).lower().split()
     )
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The tag path, text and linked characters of each text block in page order."""
+def _still_open(path: list[str], name: str) -> int:
+    """How many of the open elements an opening tag leaves open."""
+    if name in _ROWS:
+        return next((i for i in range(len(path), 0, -1) if path[i - 1] in _ROWS[name]), len(path))
+    kept = len(path)
+    if name not in _IN_PARAGRAPH and "-" not in name:
+        inner = kept
+        while inner and path[inner - 1] in _IN_PARAGRAPH:
+            inner -= 1
+        if inner and path[inner - 1] == "p":
+            kept = inner - 1
+    if name in _ENDS:
+        inner = kept
+        while inner and path[inner - 1] in _LOOSE:
+            inner -= 1
+        if inner and path[inner - 1] in _ENDS[name]:
+            kept = inner - 1
+    return kept
+
+
+def _parsed(page: str) -> tuple[_Elements, list[_Block]]:
+    """The elements and text blocks of a page, without those in elements that never hold an article."""
+    elements, blocks = _Elements(), []
     path: list[str] = []
+    opened = [0]  # numbers of the page and the elements in path
     aside = 0  # depth at which an element without article text opened, or 0
     text: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, run = 0, False, 0, 0
 
-    def close() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def close() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            yield tuple(path), joined, linked
+            blocks.append(_Block(opened[-1], run, joined, linked))
         text.clear()
         linked = 0
 
@@ -82,44 +154,90 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         name = (token["name"] or "").lower()
         if not name:
             continue
-        closing = bool(token["close"])
-        if name in _INLINE and not _is_aside(name, "" if closing else token["attributes"]):
-            in_link = not closing if name == "a" else in_link
-            continue
+        closing, attributes = bool(token["close"]), token["attributes"]
+        zone = elements.zones[opened[-1]]
+        if name in _INLINE:
+            # Only marked inline elements, and those inside them, count as elements of their own.
+            nested = bool(path) and path[-1] in _INLINE
+            if not nested and (closing or not _is_marked(name, attributes, zone)):
+                in_link = not closing if name == "a" else in_link
+                continue
         if name == "br":
             text.append(" ")
             continue
         if not aside:
-            yield from close()
+            close()
+        run += name not in _INLINE
         if name in _VOID:
             continue
+        kept = len(path)
         if closing:
-            if name in path:
-                while path.pop() != name:
-                    pass
+            inner = kept
+            while inner and path[inner - 1] != name and (name not in _INLINE or path[inner - 1] in _INLINE):
+                inner -= 1
+            if inner and path[inner - 1] == name:
+                kept = inner - 1
         else:
-            if path and path[-1] == "p":
-                path.pop()
-            if path and path[-1] in _SELF_CLOSING.get(name, ()):
-                path.pop()
-            if not token["attributes"].endswith("/"):
-                path.append(name)
-                if not aside and _is_aside(name, token["attributes"]):
-                    aside = len(path)
-        if aside > len(path):
+            kept = _still_open(path, name)
+        del path[kept:], opened[kept + 1 :]
+        if aside > kept:
             aside = 0
-        in_link = False
+        if not closing and not attributes.endswith("/"):
+            marked = not aside and _is_marked(name, attributes, elements.zones[opened[-1]])
+            path.append(name)
+            opened.append(elements.add(opened[-1], name, marked))
+            if not aside and name in _ASIDE:
+                aside = len(path)
+        in_link = name == "a" and not closing
     if not aside:
         text.append(page[at:])
-        yield from close()
+        close()
+    return elements, blocks
+
+
+def _without_marked(elements: _Elements, blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside marked elements, and in those that hold most of the text.
+
+    Those stay marked if the page has text in an article element, or else in a
+    main one, and they stand outside it: an advert can be longer than the article.
+    """
+    marks, parents, zones = elements.marks, elements.parents, elements.zones
+    held: dict[int, int] = {}
+    total = zone = 0
+    for block in blocks:
+        size = max(len(block.text) - block.linked, 0)
+        total += size
+        mark = marks[block.element]
+        if not mark:
+            zone = max(zone, zones[block.element])
+        while mark:
+            held[mark] = held.get(mark, 0) + size
+            mark = marks[parents[mark]]
+    wrong = {mark for mark, size in held.items() if 2 * size > total and zones[mark] >= zone}
+
+    def stays(mark: int) -> bool:
+        while mark in wrong:
+            mark = marks[parents[mark]]
+        return not mark
+
+    return [block for block in blocks if stays(marks[block.element])]
+
+
+def _joined(blocks: list[_Block]) -> str:
+    """Blocks with blank lines between them, or a space where only an inline element stood."""
+    parts = []
+    for i, block in enumerate(blocks):
+        parts += [" " if i and blocks[i - 1].run == block.run else "\n\n", block.text]
+    return "".join(parts[1:])
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by blank lines; empty if there are none."""
-    blocks = list(_blocks(page or ""))
+    elements, blocks = _parsed(page or "")
+    blocks = _without_marked(elements, blocks)
     paths: dict[tuple[str, ...], list[int]] = {}
-    for path, text, linked in blocks:
-        sums = paths.setdefault(path, [0, 0, 0])
+    for element, _, text, linked in blocks:
+        sums = paths.setdefault(elements.paths[element], [0, 0, 0])
         sums[0] += max(len(text) - linked, 0)
         sums[1] += len(_PUNCTUATION.findall(text))
         sums[2] += 1
@@ -141,7 +259,7 @@ def main_text(page: str | None) -> str:
         for path, score in scores.items()
         if score >= (0.02 if inside(path) else 0.3) * scores[best] or inside(path) and path[-1:] and path[-1] in _HEADINGS
     }
-    return "\n\n".join(text for path, text, _ in blocks if path in chosen)
+    return _joined([block for block in blocks if elements.paths[block.element] in chosen])
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:

@@ -160,6 +160,24 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert {r.page_id: r.text for r in main_texts(pages).collect()} == {1: "", 2: "", 3: "plain"}
 
 
+def test_main_text_survives_misleading_names_and_unclosed_notices():
+    first, second = "The first paragraph has some text, and more of it. " * 4, "The second one, too, goes on for a while. " * 4
+    article, whole = f"<h1>A title</h1><p>{first}</p><p>{second}</p>", f"A title\n\n{first.strip()}\n\n{second.strip()}"
+    for page in (
+        f"<body class='has-sidebar'>{article}</body>",
+        f"<body><div class='content-sidebar-wrap'>{article}</div><div class='sidebar'><p>Other pages.</p></div></body>",
+        f"<body><article class='comments-open comments'>{article}</article></body>",
+        f"<body><form id='search'><div class='widget'>{article}</div></form><div class='ad'>Buy this, now.</div></body>",
+        f"<body><h1>A title</h1><p class='notice'>We use cookies.<p>{first}<p>{second}</body>",
+        f"<body><h1>A title</h1><p>{first}<span class='ad'>Buy <span>this</span>.</span></p><p>{second}</p></body>",
+    ):
+        assert main_text(page) == whole
+    cells = f"<table><tr><td class='notice'>We use cookies.<td><p>{first}</p><p>{second}</p></table>"
+    items = f"<ul><li class='notice'><div>We use cookies.<li>{first}<li>{second}</ul>"
+    assert main_text(cells) == main_text(items) == whole.removeprefix("A title\n\n")
+    assert main_text("<div class='ad'>Buy this, and that, and more.</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_toxicity_learns_from_confirmed_documents(spark, documents, nothing):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(300)], k=40)) + " vilest" * (i % 8 == 0)) for i in range(800)]
