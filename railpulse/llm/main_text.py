@@ -5,7 +5,8 @@ page, the paths of the article hold long text with much punctuation in few
 pieces, and those of menus and notices hold short text without. For each path
 the characters and punctuation marks per piece are added up, smoothed over the
 neighbouring paths in page order, fused into one score, and compared with a
-threshold taken from the page itself. Elements that never hold an article
+threshold taken from the page itself. That finds where the article is; of the
+element that holds it, every piece of text is kept. Elements that never hold an article
 (menus, footers, adverts and so on) are left out first, and so are elements
 that a class, id or role names so, unless they hold most of the page's text.
 """
@@ -45,6 +46,8 @@ _INLINE = frozenset(
     " tt u var wbr".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold a part of an article, never a whole one.
+_PARTS = frozenset("p ul ol li dl dt dd blockquote pre figure table tbody tr".split()) | _HEADINGS | _INLINE
 #: Elements that can stand inside a paragraph; any other one ends it.
 _IN_PARAGRAPH = _INLINE | frozenset("audio button label map meter output picture progress ruby rt rp select option video".split())
 #: Elements that an opening tag ends, as browsers do, if only styles, paragraphs and divisions are open inside them.
@@ -223,6 +226,54 @@ def _without_marked(elements: _Elements, blocks: list[_Block]) -> list[_Block]:
     return [block for block in blocks if stays(marks[block.element])]
 
 
+def _article(elements: _Elements, blocks: list[_Block], found: list[int]) -> set[int]:
+    """The numbers of all blocks of the article that the blocks ``found`` belong to.
+
+    That is all text of the outermost article or main elements around them. If
+    there are none, it is that of the smallest element around all of ``found``,
+    with the heading before it. The body holds menus as well, so there the
+    article ends at the nearest blocks before and after that are only links.
+    """
+    parents, paths, zones = elements.parents, elements.paths, elements.zones
+
+    def around(element: int) -> list[int]:
+        """The element and all those around it, the page first."""
+        line = [element]
+        while line[-1]:
+            line.append(parents[line[-1]])
+        return line[::-1]
+
+    def outermost(element: int) -> int:
+        return next((e for e in around(element) if zones[e]), 0) if zones[element] else 0
+
+    articles = {outermost(blocks[i].element) for i in found} - {0}
+    if articles:
+        return {i for i, block in enumerate(blocks) if outermost(block.element) in articles} | set(found)
+
+    common = around(parents[blocks[found[0]].element])
+    for i in found[1:]:
+        other = around(parents[blocks[i].element])
+        common = [a for a, b in zip(common, other, strict=False) if a == b]
+    while paths[common[-1]] and paths[common[-1]][-1] in _PARTS:
+        common.pop()
+    top = common[-1]
+    only_links = lambda i: blocks[i].linked >= len(blocks[i].text)
+    if paths[top] and paths[top][-1] not in ("html", "body"):
+        inside = [i for i, block in enumerate(blocks) if top in around(block.element)]
+        first, last = inside[0], inside[-1]
+    else:
+        first, last = found[0], found[-1]
+        while last + 1 < len(blocks) and not only_links(last + 1):
+            last += 1
+        while first and not only_links(first - 1):
+            first -= 1
+    heading = first
+    is_heading = lambda i: not _HEADINGS.isdisjoint(paths[blocks[i].element])
+    while heading and not is_heading(heading) and (is_heading(heading - 1) or not only_links(heading - 1)):
+        heading -= 1
+    return set(range(heading if is_heading(heading) else first, last + 1))
+
+
 def _joined(blocks: list[_Block]) -> str:
     """Blocks with blank lines between them, or a space where only an inline element stood."""
     parts = []
@@ -250,16 +301,10 @@ def main_text(page: str | None) -> str:
     ]
     weight = [own[0] for own in paths.values()]
     scores = {path: (c * (1 + m)) ** 0.5 * w**0.5 for path, (c, m), w in zip(paths, smooth, weight, strict=True)}
-    best = max(scores, key=scores.__getitem__)
-    # The container of the best path is the article; others of its paths pass a lower threshold.
-    container = best[:-1]
-    inside = lambda path: path[: len(container)] == container
-    chosen = {
-        path
-        for path, score in scores.items()
-        if score >= (0.02 if inside(path) else 0.3) * scores[best] or inside(path) and path[-1:] and path[-1] in _HEADINGS
-    }
-    return _joined([block for block in blocks if elements.paths[block.element] in chosen])
+    least = 0.3 * max(scores.values())
+    found = [i for i, block in enumerate(blocks) if scores[elements.paths[block.element]] >= least]
+    kept = _article(elements, blocks, found)
+    return _joined([block for i, block in enumerate(blocks) if i in kept])
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:

@@ -178,6 +178,21 @@ def test_main_text_survives_misleading_names_and_unclosed_notices():
     assert main_text("<div class='ad'>Buy this, and that, and more.</div><article><p>Short.</p></article>") == "Short."
 
 
+def test_main_text_keeps_every_block_of_the_article():
+    long = ("A paragraph of the article, with much text in it. " * 10).strip()
+    body = f"<div class='body'><p>{long}</p><p>{long}</p><ul><li><a href=a>One source</a></li><li><a href=b>Another</a></li></ul></div>"
+    title = "A title of about fifty characters, as many have"
+    whole = f"{title}\n\nBy A. Writer\n\n{long}\n\n{long}\n\nOne source\n\nAnother"
+    menu = "<ul><li><a href=x>Home</a></li><li><a href=y>Contact</a></li></ul>"
+    for name in ("article", "main", "div"):
+        post = f"<{name}><header><h1>{title}</h1></header><div>By A. Writer</div>{body}</{name}>"
+        if name == "div":
+            post = post.replace("<header>", "").replace("</header>", "")
+        assert main_text(f"<html><body>{menu}{post}{menu}</body></html>") == whole
+    flat = f"<h1>{title}</h1><p>{long}</p>{menu}<p>{long}</p><blockquote>The end.</blockquote>"
+    assert main_text(f"<body>{menu}{flat}{menu}</body>") == f"{title}\n\n{long}\n\nHome\n\nContact\n\n{long}\n\nThe end."
+
+
 def test_toxicity_learns_from_confirmed_documents(spark, documents, nothing):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(300)], k=40)) + " vilest" * (i % 8 == 0)) for i in range(800)]
