@@ -5,50 +5,53 @@ target weight is ``w`` releases its block ``k`` at slot ``k / w`` and owes it by
 slot ``(k + 1) / w``. Filling each slot with the released block of the earliest
 deadline keeps every source less than one block away from its target share at
 every point, for as long as its documents last. No document is dropped or
-repeated: when a source runs out, its slots stay empty and the others go on in
-proportion.
+repeated: when a source runs out, the others go on in proportion.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.llm.tables import stored
+
 #: UTF-8 bytes of a block.
 BLOCK_BYTES = 1 << 16
-#: Slots after which the schedule repeats, at least; weights are rounded to parts of it.
-PERIOD = 1024
 #: Documents whose running total one task adds up.
 BUCKET_ROWS = 50_000
 
 
-def whole_parts(weights: list[float], period: int) -> list[int]:
-    """Weights as whole parts of ``period``, one at least, by largest remainder."""
-    spare, total = period - len(weights), sum(weights)
-    exact = [spare * w / total for w in weights]
-    parts = [1 + int(x) for x in exact]
-    for i in sorted(range(len(parts)), key=lambda i: int(exact[i]) - exact[i])[: period - sum(parts)]:
-        parts[i] += 1
-    return parts
+def whole_parts(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights as written, so that no rounding adds up."""
+    exact = [Fraction(repr(w)) for w in weights]
+    common = lcm(*(w.denominator for w in exact))
+    return [int(w * common) for w in exact]
 
 
-def schedule(parts: list[int]) -> list[tuple[int, int, int]]:
-    """``(source, block, slot)`` for one period of ``sum(parts)`` slots, earliest deadline first."""
-    period = sum(parts)
-    waiting = [(0, i, 0) for i in range(len(parts))]
+def schedule(parts: list[int], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """Each source's blocks as ``(source, block)`` in slot order, earliest deadline first."""
+    whole = sum(parts)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
     ready: list[tuple[int, int, int]] = []
-    out = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    now = 0
+    while waiting or ready:
+        if not ready:  # sources that ran out leave gaps, which are skipped
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
             _, i, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // parts[i]), i, k))
+            heapq.heappush(ready, (-(-(k + 1) * whole // parts[i]), i, k))
         _, i, k = heapq.heappop(ready)
-        out.append((i, k, slot))
-        if k + 1 < parts[i]:
-            heapq.heappush(waiting, ((k + 1) * period // parts[i], i, k + 1))
-    return out
+        yield i, k
+        now += 1
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * whole // parts[i], i, k + 1))
 
 
 def mixed(
@@ -66,8 +69,8 @@ def mixed(
     ``weights`` are relative; a source that they leave out, and every source if
     there are none, weighs the square root of its bytes. Null is a source of its
     own and null texts have size 1. Ids must be unique and not null. Other columns are
-    ignored, and an empty table gives an empty result. The sources and one
-    period of the schedule, a few rows for each source, pass through the driver.
+    ignored, and an empty table gives an empty result. One row for each source
+    passes through the driver; a task makes the schedule, one row for each block, and writes it as it goes.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
@@ -76,13 +79,23 @@ def mixed(
     totals.sort(key=lambda r: (r.source is not None, r.source))
     given = weights or {}
     wanted = [max(float(given.get(r.source, r.bytes**0.5)), 1e-12) for r in totals]
-    parts = whole_parts(wanted, max(PERIOD, 8 * len(totals))) if totals else []
-    period = sum(parts)
+    parts = whole_parts(wanted) if totals else []
     sources = spark.createDataFrame(
-        [(i, r.source, p, p / period) for i, (r, p) in enumerate(zip(totals, parts, strict=True))],
-        "number int, source string, parts int, weight double",
+        [(i, r.source, p / sum(parts)) for i, (r, p) in enumerate(zip(totals, parts, strict=True))],
+        "number int, source string, weight double",
     )
-    slots = spark.createDataFrame(schedule(parts), "number int, turn long, turn_slot long")
+    blocks = [-(-r.bytes // BLOCK_BYTES) for r in totals]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            turns, slot = schedule(parts, blocks), 0
+            while some := list(islice(turns, 100_000)):
+                numbers, own = zip(*some, strict=True)
+                slots = pa.array(range(slot, slot + len(some)), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(own, pa.int64()), slots], ["number", "block", "slot"])
+                slot += len(some)
+
+    slots = stored(spark.range(0, 1, 1, 1).mapInArrow(deal, "number int, block long, slot long"), "slots")
 
     buckets = max(1, -(-sum(r.n for r in totals) // BUCKET_ROWS))
     known = F.broadcast(sources.withColumnRenamed("source", "name"))
@@ -96,9 +109,8 @@ def mixed(
     before = F.col("earlier") + F.col("inside") - F.col("size")
     rows = rows.withColumn("inside", inside).join(sums, ["number", "bucket"])
     rows = rows.withColumn("block", F.floor(before / BLOCK_BYTES)).withColumn("place", before % BLOCK_BYTES)
-    rows = rows.withColumn("turn", F.col("block") % F.col("parts")).join(F.broadcast(slots), ["number", "turn"])
-    slot = F.floor(F.col("block") / F.col("parts")) * period + F.col("turn_slot")
-    return rows.select(F.col("id").alias(id_col), "source", "size", "weight", "block", slot.alias("slot"), "place")
+    rows = rows.join(slots, ["number", "block"])
+    return rows.select(F.col("id").alias(id_col), "source", "size", "weight", "block", "slot", "place")
 
 
 def in_mixed_order(documents: DataFrame, order: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -81,15 +82,20 @@ def test_lines_keep_their_first_copy(spark, nothing):
 
 
 def test_mix_stays_within_a_block_of_its_weights(documents, nothing, texts):
-    parts = mixing.whole_parts([5, 3, 1.5, 0.1], 64)
-    done = np.zeros(4)
-    for i, _, slot in mixing.schedule(parts):
-        done[i] += 1
-        assert (np.abs(done - (slot + 1) * np.array(parts) / 64) < 1).all()
+    for weights in ([5, 3, 1.5, 0.1], [0.33, 0.04, *[0.035] * 18], [0.5, *[0.0005] * 1000]):
+        share, done = np.array(weights) / sum(weights), np.zeros(len(weights))
+        blocks = mixing.schedule(mixing.whole_parts(weights), [10**9] * len(weights))
+        for slot, (i, block) in enumerate(islice(blocks, 20_000)):
+            assert block == done[i]
+            done[i] += 1
+            assert (np.abs(done - (slot + 1) * share) < 1).all()
+    assert sorted(mixing.schedule(mixing.whole_parts([1, 1e-30]), [2, 3])) == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
     order = mixing.mixed(documents)
     assert sorted(r.doc_id for r in order.collect()) == sorted(texts)
     assert mixing.in_mixed_order(documents, order).columns == documents.columns
     assert mixing.mixed(nothing).count() == 0
+    given = {None: 0.2, "s0": 0.33, "s1": 0.47, "s2": 1.0}
+    assert {r.source: r.weight for r in mixing.mixed(documents, given).collect()} == pytest.approx({k: v / 2 for k, v in given.items()})
 
 
 def test_shards_are_even_and_gapless(documents, nothing, texts):
