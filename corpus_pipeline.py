@@ -4,7 +4,8 @@
 the documents that the stage before kept and the folder of input tables. All
 but the last return documents with the same columns; the last returns packed
 sequences. ``run`` writes each stage's result to the shared work folder and
-hands it to the next one.
+hands it to the next one. Ids may be null or repeated: stages tell documents
+apart by a number of their own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,14 @@ from railpulse.llm.tables import read, stored
 from railpulse.llm.toxicity import REJECTED_SCORE, label_model, toxicity
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number each, written so that it never changes."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, doesn't reject."""
     scored = toxicity(docs, label_model(docs, read(spark, sf_dir, "labels")), name="_toxicity")
@@ -28,18 +37,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that repeat an earlier one."""
-    return without_repeated_lines(docs)
+    return without_repeated_lines(_numbered(docs), ROW).drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    rows = _numbered(docs)
+    kept = near_duplicates(rows, ROW).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in the order of a mix that favours small sources."""
-    return in_mixed_order(docs, mixed(docs))
+    rows = _numbered(docs)
+    return in_mixed_order(rows, mixed(rows, id_col=ROW), ROW).drop(ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from railpulse.llm import fingerprints, mixing
 from railpulse.llm.language_model import log_probabilities
 from railpulse.llm.line_dedup import without_repeated_lines
@@ -219,3 +220,21 @@ def test_base_scores_follow_word_counts(documents, nothing, texts):
         expected = sum(np.log10((learned.count(w) + 0.5) / divisor) for w in tokens[i])
         assert found[i].base_score == pytest.approx(expected) and found[i].n_tokens == len(tokens[i])
     assert log_probabilities(nothing, F.lit(True)).count() == 0
+
+
+def test_all_stages_keep_rows_with_null_and_repeated_ids(spark, tmp_path):
+    words = [f"w{i}" for i in range(3000)]
+    text = lambda seed: " ".join(random.Random(seed).choices(words, k=60))
+    rows = [(None, text(1), "a"), (None, text(2), "a"), (3, text(3), "b"), (3, text(4), None), (3, text(5), "b"), (4, text(6), "b")]
+    spark.createDataFrame([(4, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    # The last two rows are equal: one keeps its text, and the other has none left and so no copy in any stage.
+    docs = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, source string")
+    kept = sorted([*rows, (4, "", "b")], key=str)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(map(tuple, docs.collect()), key=str) == (sorted([*rows, rows[-1]], key=str) if name == "toxicity" else kept), name
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
+    assert sorted(str(r.doc_id) for r in pieces) == sorted(str(r[0]) for r in kept)
+    # Without line dedup before it, near-duplicate detection keeps one of the two equal rows.
+    equal = spark.createDataFrame([rows[0], rows[-1], rows[-1]], docs.schema)
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, equal, "").collect()), key=str) == [rows[-1], rows[0]]
