@@ -82,6 +82,13 @@ def test_lines_keep_their_first_copy(spark, nothing):
     assert without_repeated_lines(nothing).count() == 0
 
 
+def test_lines_without_spaces_repeat_after_an_insertion(spark):
+    line = "".join(chr(random.Random(i).randint(0x4E00, 0x9FA5)) for i in range(200))
+    rows = [(1, line), (2, "\u4e00" + line), (3, line[:90] + "\u4e00" + line[90:]), (4, line[::-1])]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: line, 2: "", 3: "", 4: line[::-1]}
+
+
 def test_mix_stays_within_a_block_of_its_weights(documents, nothing, texts):
     for weights in ([5, 3, 1.5, 0.1], [0.33, 0.04, *[0.035] * 18], [0.5, *[0.0005] * 1000]):
         share, done = np.array(weights) / sum(weights), np.zeros(len(weights))
