@@ -10,7 +10,11 @@ All steps are DataFrame expressions.
 3. *Verification.* In every band, lines are compared with the band's first one,
    in an order that differs from band to band, by the exact similarity of their
    shingle sets. A large band thus gives one pair per line, never all pairs.
-4. *Union.* Connected components of the verified pairs keep their first line.
+4. *Rest.* Bands of three or more lines that these pairs leave unconnected can
+   hold more similar pairs. Their lines are joined by their rarest shingles:
+   similar sets must share one so early in that order that enough can follow.
+   This finds every similar pair among them that isn't connected yet.
+5. *Union.* Connected components of the verified pairs keep their first line.
 """
 
 from __future__ import annotations
@@ -57,22 +61,56 @@ def _similar_pairs(lines: DataFrame) -> DataFrame:
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in points)) for b, points in enumerate(_plane_lines())))
     banded = minima.select("key", F.explode(bands).alias("band"))
     first = F.expr("first_value(key) over (partition by band order by hash(key, band), key)")
-    pairs = banded.withColumn("first", first).where("key != first")
-    pairs = stored(pairs.select(F.greatest("key", "first").alias("a"), F.least("key", "first").alias("b")).distinct(), "pairs")
-
-    needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    banded = banded.withColumn("first", first).withColumn("size", F.expr("count(*) over (partition by band)"))
+    banded = stored(banded.where("size > 1"), "bands")
+    pairs = banded.where("key != first").select(F.greatest("key", "first").alias("a"), F.least("key", "first").alias("b")).distinct()
+    pairs = stored(pairs, "pairs")
+    sets = _sets(lines, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    links = stored(_verified(pairs, sets), "similar")
+    # Every line of a band is in a pair or the first of one, so all have their sets.
+    return links.union(_verified(_unconnected_pairs(banded.where("size > 2"), links, sets), sets))
+
+
+def _sets(lines: DataFrame, needed: DataFrame) -> DataFrame:
+    """The shingle sets of the lines with the keys in ``needed``."""
     # The coarse filter leaves most other lines out before their text is shuffled.
     coarse = F.pmod("key", F.lit(FILTER_VALUES))
     near = F.broadcast(needed.select(coarse.alias("coarse")).distinct())
     likely = lines.select("key", "line", coarse.alias("coarse")).join(near, "coarse", "left_semi")
     texts = likely.select("key", "line").join(needed, "key").groupBy("key").agg(F.first("line").alias("line"))
-    sets = stored(texts.select("key", F.array_distinct(_shingles(F.col("line"))).alias("set")), "line-sets")
+    return stored(texts.select("key", F.array_distinct(_shingles(F.col("line"))).alias("set")), "line-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("x")), "a")
     both = both.join(sets.select(F.col("key").alias("b"), F.col("set").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _unconnected_pairs(bands: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs that may be similar among lines of bands that ``links`` leave unconnected."""
+    groups = connected_components(links).withColumnRenamed("node", "key")
+    placed = bands.select("band", "key").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rest = stored(placed.join(apart, "band", "left_semi").select("key", "component").distinct(), "unconnected")
+
+    shingles = rest.join(sets, "key").select("key", "component", F.size("set").alias("n"), F.explode("set").alias("s"))
+    shingles = shingles.withColumn("h", F.xxhash64("s")).drop("s")
+    counts = shingles.groupBy("h").agg(F.count("*").alias("held"))
+    rarest = shingles.join(counts, "h").groupBy("key", "component", "n").agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("order"))
+    # Even a set inside this one has one of these, if it is similar.
+    early = F.slice("order", F.lit(1), (F.col("n") - F.ceil(SIMILARITY * F.col("n") - 1e-6) + 1).cast("int"))
+    posted = rarest.select("key", "component", "n", F.posexplode(early).alias("at", "e")).where("e.held > 1")
+    posted = stored(posted.select("key", "component", F.col("n"), (F.col("n") - F.col("at")).alias("left"), F.col("e.h").alias("h")), "rare-shingles")
+    x, y = posted.alias("x"), posted.alias("y")
+    # If this is the first shared shingle, no more than those left can be shared.
+    enough = F.least("x.left", "y.left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("x.n") + F.col("y.n")) - 1e-6
+    found = x.join(y, (F.col("x.h") == F.col("y.h")) & (F.col("x.component") < F.col("y.component")) & enough)
+    return found.select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")).distinct()
+
+
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line of the corpus and whether it stays: id, ``line_no``, ``component`` and ``kept``.
 

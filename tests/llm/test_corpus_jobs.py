@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from railpulse.llm import fingerprints, mixing
 from railpulse.llm.language_model import log_probabilities
-from railpulse.llm.line_dedup import without_repeated_lines
+from railpulse.llm.line_dedup import SHINGLE, without_repeated_lines
 from railpulse.llm.main_text import main_text, main_texts
 from railpulse.llm.near_duplicates import near_duplicates
 from railpulse.llm.packing import WordTokenizer, best_fit, packed
@@ -89,6 +89,30 @@ def test_lines_without_spaces_repeat_after_an_insertion(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: line, 2: "", 3: "", 4: line[::-1]}
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    template = [word() for _ in range(24)]
+    lines = []
+    for _ in range(400):  # two words of their own leave lines with a similarity of about 0.7
+        lines.append(template.copy())
+        lines[-1][5], lines[-1][15] = word(), word()
+    for line in lines[:100]:  # one more changed word: about 0.85
+        lines.append(line.copy())
+        lines[-1][rng.choice([1, 9, 20])] = word()
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    sets = [set(re.findall(SHINGLE, text)) for _, text in rows]
+    first = list(range(len(sets)))
+    for b in first[:]:
+        for a in range(b):
+            if first[a] != first[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    gone = [i for i, f in enumerate(first) if f != i]
+    assert len(gone) >= 100 and sorted(r.doc_id for r in found.collect() if not r.text) == gone
+
+
 def test_mix_stays_within_a_block_of_its_weights(documents, nothing, texts):
     for weights in ([5, 3, 1.5, 0.1], [0.33, 0.04, *[0.035] * 18], [0.5, *[0.0005] * 1000]):
         share, done = np.array(weights) / sum(weights), np.zeros(len(weights))
