@@ -1,7 +1,10 @@
-"""Connected components of a graph held as a DataFrame of links."""
+"""Connected components of a graph held as a DataFrame of links, and of a small one within a task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +44,21 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = after
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
+
+
+def forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join what is connected among ``n`` items, at most one for each item.
+
+    ``linked(i, rest)`` says which of ``rest`` have a link with item ``i``. Each
+    item is looked at once, against those that nothing has reached yet.
+    """
+    rest = np.arange(n)
+    while len(rest):
+        queue, rest = [int(rest[0])], rest[1:]
+        while queue and len(rest):
+            i = queue.pop()
+            hit = linked(i, rest)
+            for j in rest[hit].tolist():
+                queue.append(j)
+                yield i, j
+            rest = rest[~hit]

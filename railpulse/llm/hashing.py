@@ -50,6 +50,11 @@ def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def lower_ascii(raw: np.ndarray) -> np.ndarray:
+    """Text bytes with A-Z in lower case."""
+    return _LOWER[raw]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text starts and ends; nulls are empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -65,33 +70,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """The words of some texts in order: text number, hash, and words of each text."""
+    """The words of some texts in order: text number, hash, byte range, and words of each text."""
 
     text: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     _sums: np.ndarray
-    _starts: np.ndarray
-    _ends: np.ndarray
     _inverse: np.ndarray
 
     def beginnings(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and hash of the first bytes of each longer word, unlike any whole word's hash."""
-        longer = np.flatnonzero(self._ends - self._starts > n_bytes)
-        starts = self._starts[longer]
+        longer = np.flatnonzero(self.ends - self.starts > n_bytes)
+        starts = self.starts[longer]
         value = (self._sums[starts + n_bytes] - self._sums[starts]) * self._inverse[starts]
         return self.text[longer], mix(value + U64(n_bytes))
 
     def endings(self, n_bytes: int) -> np.ndarray:
         """The hash of each word's last bytes, or of the whole word if it is shorter."""
-        starts = np.maximum(self._ends - n_bytes, self._starts)
-        return mix((self._sums[self._ends] - self._sums[starts]) * self._inverse[starts])
+        starts = np.maximum(self.ends - n_bytes, self.starts)
+        return mix((self._sums[self.ends] - self._sums[starts]) * self._inverse[starts])
 
 
-def words_of(raw: np.ndarray, bounds: np.ndarray) -> Words:
+def words_of(raw: np.ndarray, bounds: np.ndarray, of_words: np.ndarray | None = None) -> Words:
+    """The words of texts given as bytes; ``of_words`` marks the bytes that belong to words, if not all but white space."""
     n = len(raw)
     solid = np.zeros(n + 2, dtype=bool)
-    solid[1:-1] = ~_IS_SPACE[raw]
+    solid[1:-1] = ~_IS_SPACE[raw] if of_words is None else of_words
     opens = np.zeros(n + 1, dtype=bool)
     opens[bounds] = True
     starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | opens[:-1]))
@@ -101,7 +107,7 @@ def words_of(raw: np.ndarray, bounds: np.ndarray) -> Words:
     np.cumsum(_BYTE_VALUES[raw] * powers[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     text = np.searchsorted(bounds, starts, side="right") - 1
-    return Words(text, hashes, np.bincount(text, minlength=len(bounds) - 1), sums, starts, ends, inverse)
+    return Words(text, hashes, np.bincount(text, minlength=len(bounds) - 1), starts, ends, sums, inverse)
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:

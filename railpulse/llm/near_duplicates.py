@@ -19,14 +19,14 @@ blocks is compared in a task of its own, so no task has to hold a large group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.components import connected_components
+from railpulse.llm.components import connected_components, forest
 from railpulse.llm.hashing import U64, chunks, mix, shingles
 from railpulse.llm.tables import run_bounds, stored, whole_runs
 
@@ -114,24 +114,6 @@ def _in_blocks(rows: DataFrame, blocks: F.Column) -> DataFrame:
     return paired.withColumn("part", F.when(F.col("blocks") == 1, F.col("key")).otherwise(label))
 
 
-def _forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that join what is connected among ``n`` items, at most one for each item.
-
-    ``linked(i, rest)`` says which of ``rest`` have a link with item ``i``. Each
-    item is looked at once, against those that nothing has reached yet.
-    """
-    rest = np.arange(n)
-    while len(rest):
-        queue, rest = [int(rest[0])], rest[1:]
-        while queue and len(rest):
-            i = queue.pop()
-            hit = linked(i, rest)
-            for j in rest[hit].tolist():
-                queue.append(j)
-                yield i, j
-            rest = rest[~hit]
-
-
 def _links(batch_ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     at = np.array(pairs, dtype=np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(batch_ids[at[:, 0]]), pa.array(batch_ids[at[:, 1]])], names=["a", "b"])
@@ -148,7 +130,7 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         pairs = [(i, i + 1) for i in first[agree].tolist()]
         for start, size in zip(bounds[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
             own = marks[start : start + size]
-            found = _forest(size, lambda i, rest, own=own: (own[rest] == own[i]).sum(axis=1) >= MATCHES)
+            found = forest(size, lambda i, rest, own=own: (own[rest] == own[i]).sum(axis=1) >= MATCHES)
             pairs += [(start + i, start + j) for i, j in found]
         yield _links(ids, pairs)
 
@@ -174,7 +156,7 @@ def _similar_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, i
         shared = np.bincount(holders[at], minlength=len(sets))[rest]
         return 100 * shared >= percent * (sizes[i] + sizes[rest] - shared)
 
-    yield from _forest(len(sets), linked)
+    yield from forest(len(sets), linked)
 
 
 def near_duplicates(

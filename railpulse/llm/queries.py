@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.llm.fill_in_middle import fill_in_middle, restored
 from railpulse.llm.fingerprints import edited_fingerprints
 from railpulse.llm.language_model import log_probabilities
 from railpulse.llm.line_dedup import repeated_lines
@@ -16,6 +17,7 @@ from railpulse.llm.sharding import sharded
 from railpulse.llm.tables import read
 from railpulse.llm.topk_search import top_k
 from railpulse.llm.toxicity import REJECTED_SCORE, label_model, toxicity
+from railpulse.llm.vector_duplicates import near_duplicate_vectors
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,23 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every document and whether it stays or repeats an earlier one."""
     return repeated_lines(read(spark, data_dir, "documents"))
+
+
+def line_infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut by lines into a fill-in-middle example, with digests of the example and the text rebuilt from it."""
+    found = fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    output, form = F.col("example.output"), F.col("example.form")
+    return found.select(
+        "doc_id",
+        "example.n",
+        "example.form",
+        "example.prefix_chars",
+        "example.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, its component, and whether it is the one kept."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
