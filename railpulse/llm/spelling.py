@@ -23,7 +23,7 @@ from railpulse.llm.tables import stored
 
 PARTS = 3
 #: Text bytes whose words are counted at once within a task.
-COUNTED_BYTES = 1 << 22
+COUNTED_BYTES = 2_000_000
 
 #: First byte of the two that encode U+00C0 to U+00FF.
 _LATIN_LEAD = 0xC3
