@@ -171,7 +171,7 @@ def spelling_variants(words: DataFrame, ratio: float = 2) -> DataFrame:
     """
     if ratio <= 1:
         raise ValueError("forms must be more common than the words that lead to them")
-    words = words.where("word is not null")
+    words = stored(words.where("word is not null"), "words")
     best = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("best"))
     fits = -F.col("best.rank") >= ratio * F.col("n")
     found = words.select("word", F.col("n").cast("long")).join(best, "word", "left").select(
