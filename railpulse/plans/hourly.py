@@ -16,17 +16,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.functions.jsontext import is_json_object
-from railpulse.functions.times import parse_instant, utc_date_text, utc_hour_text
 from railpulse.operators.audits import in_own_hour
-from railpulse.schemas import MOVEMENT_FIELDS, MOVEMENT_PARTITIONED, PARTITION_COLUMNS
+from railpulse.schemas import MOVEMENT_FIELDS, MOVEMENT_PARTITIONED, PARTITION_COLUMNS, movements_schema
 from railpulse.session import use_utc, workspace
-from railpulse.sources.raw_zone import path_exists, read_raw_zone, typed_lines
+from railpulse.sources.raw_zone import batch_root, path_exists, raw_files, read_raw_zone, typed_lines
 
 Hours = list[tuple[str, str]]
 
@@ -57,49 +57,60 @@ def write_hours(df: DataFrame, root: str) -> None:
     )
 
 
-def transform_hours(spark: SparkSession, raw_root: str, processed_root: str, hours: Hours | None = None) -> bool:
+def transform_hours(
+    spark: SparkSession, raw_root: str, processed_root: str, hours: Hours | None = None, extra: Sequence[str] = ()
+) -> bool:
     """Convert raw folders to typed Parquet in the processed zone; ``True`` when anything was written.
 
     A missing or empty hour is a clean no-op: nothing is written and no
-    other hour is touched.
+    other hour is touched. Each line is parsed once. ``extra`` names fields
+    that messages carry beyond the 29, to be kept as text.
     """
     prepare_writes(spark)
-    typed = typed_lines(read_raw_zone(spark, raw_root, hours), keep=PARTITION_COLUMNS)
-    if typed.isEmpty():
+    lines = read_raw_zone(spark, raw_root, hours)
+    if lines.isEmpty():
         return False
-    write_hours(typed, processed_root)
+    write_hours(typed_lines(lines, keep=PARTITION_COLUMNS, extra=extra), processed_root)
     return True
 
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def read_processed(spark: SparkSession, processed_root: str, hours: Hours | None = None) -> DataFrame:
+def read_processed(
+    spark: SparkSession, processed_root: str, hours: Hours | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
     """The processed zone with its declared schema; ``hours`` prune the folders read.
 
-    A zone that doesn't exist yet has no rows.
+    A zone that doesn't exist yet has no rows, and ``extra`` fields are null in hours written without them.
     """
+    schema = movements_schema(extra)
     if not path_exists(spark, processed_root):
         path = f"{workspace(spark, 'empty-zone')}/processed"
-        spark.createDataFrame([], MOVEMENT_PARTITIONED).write.parquet(path)
-        return spark.read.schema(MOVEMENT_PARTITIONED).parquet(path)
-    df = spark.read.schema(MOVEMENT_PARTITIONED).parquet(processed_root)
+        spark.createDataFrame([], schema).write.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(processed_root)
     if hours is not None:
         df = df.where(F.struct("dt", "hour").isin([F.struct(F.lit(d), F.lit(h)) for d, h in hours]))
     return df
 
 
-def ensure_table(spark: SparkSession, table: str, location: str) -> None:
+def ensure_table(spark: SparkSession, table: str, location: str, extra: Sequence[str] = ()) -> None:
     """Create the movements table, partitioned by dt and hour, unless it exists.
 
+    An existing table gains those ``extra`` text fields that it lacks; they are null in the hours loaded before.
+
     A database named in ``table`` ('rail.movements') is created first if absent.
     A table created over hour folders that are already there takes them in.
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     if spark.catalog.tableExists(table):
+        missing = [f for f in extra if f not in spark.table(table).columns]
+        if missing:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f}` STRING' for f in missing)})")
         return
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in MOVEMENT_PARTITIONED.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in movements_schema(extra).fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY (dt, hour) LOCATION '{location}'"
@@ -134,27 +145,30 @@ def load_hours(
 def clear_hour(spark: SparkSession, table: str, dt: str, hour: str) -> None:
     """Empty one hour partition of ``table`` (a static overwrite with no rows)."""
     columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString().upper()}) AS `{f.name}`"
-                        for f in MOVEMENT_PARTITIONED.fields if f.name not in PARTITION_COLUMNS)
+                        for f in spark.table(table).schema.fields if f.name not in PARTITION_COLUMNS)
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({_spec(dt, hour)}) SELECT {columns} WHERE false"
     )
 
 
-def raw_audit(lines: DataFrame) -> DataFrame:
-    """Per raw folder: files and lines read, lines loaded (object lines in their own hour), lines left out."""
-    actual = parse_instant(F.from_json("value", "actual_timestamp string")["actual_timestamp"])
-    loaded = is_json_object("value") & F.coalesce(
-        (utc_date_text(actual) == F.col("dt")) & (utc_hour_text(actual) == F.col("hour")), F.lit(False)
-    )
-    return (
-        lines.groupBy(*PARTITION_COLUMNS)
-        .agg(
-            F.count_distinct("file_name").alias("files_read"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(loaded).alias("rows_loaded"),
-        )
-        .withColumn("rows_left_out", F.col("rows_read") - F.col("rows_loaded"))
+def file_counts(spark: SparkSession, raw_root: str, hours: Hours | None = None) -> DataFrame:
+    """Files in each raw folder, from their listing: ``dt``, ``hour`` and ``files_read``."""
+    roots = [r for r in (raw_root, batch_root(raw_root)) if path_exists(spark, r)]
+    files = reduce(DataFrame.union, [raw_files(spark, r) for r in roots])
+    if hours is not None:
+        files = files.where(F.struct("dt", "hour").isin([F.struct(F.lit(d), F.lit(h)) for d, h in hours]))
+    return files.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files_read"))
+
+
+def hour_audit(processed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per hour of ``files``: files and rows read, rows loaded (those in their own hour) and rows left out.
+
+    The rows are counted in the processed zone, where they need no parsing.
+    """
+    rows = processed.groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(in_own_hour()).alias("rows_loaded")
     )
+    return files.join(rows, PARTITION_COLUMNS).withColumn("rows_left_out", F.col("rows_read") - F.col("rows_loaded"))
 
 
 def run_hours(
@@ -164,21 +178,24 @@ def run_hours(
     table: str,
     location: str,
     hours: Hours | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Transform, check and load a range of hours (all raw folders when ``hours`` is None).
 
     The load is skipped when the transform wrote nothing. The audit of each
     raw folder (files, lines, lines loaded and left out) is written beside the
-    table and returned.
+    table and returned. ``extra`` fields of the messages are carried into the
+    table as text.
     """
-    if not transform_hours(spark, raw_root, processed_root, hours):
+    if not transform_hours(spark, raw_root, processed_root, hours, extra):
         return spark.createDataFrame([], AUDIT)
-    audit = keep_audit(spark, raw_audit(read_raw_zone(spark, raw_root, hours)), f"{location.rstrip('/')}_run_audit")
-    processed = read_processed(spark, processed_root, hours)
+    processed = read_processed(spark, processed_root, hours, extra)
+    audit = hour_audit(processed, file_counts(spark, raw_root, hours))
+    audit = keep_audit(spark, audit, f"{location.rstrip('/')}_run_audit")
     if hours is None:
         # Load exactly the hours the raw zone holds: the audit has one small row per hour.
         processed = processed.join(F.broadcast(audit.select(*PARTITION_COLUMNS)), PARTITION_COLUMNS, "left_semi")
-    _load_frame(spark, processed, table, location, audit)
+    _load_frame(spark, processed, table, location, audit, extra)
     return audit
 
 
@@ -227,10 +244,14 @@ def read_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _load_frame(spark: SparkSession, processed: DataFrame, table: str, location: str, audit: DataFrame) -> None:
+def _load_frame(
+    spark: SparkSession, processed: DataFrame, table: str, location: str, audit: DataFrame, extra: Sequence[str] = ()
+) -> None:
     """Load the in-hour rows of ``processed``, then clear the audited hours that loaded nothing."""
-    ensure_table(spark, table, location)
-    loaded = processed.where(in_own_hour()).select(*[f.name for f in MOVEMENT_PARTITIONED.fields])
+    ensure_table(spark, table, location, extra)
+    # A table may have fields that these rows lack.
+    missing = {f: F.lit(None).cast("string") for f in spark.table(table).columns if f not in processed.columns}
+    loaded = processed.where(in_own_hour()).withColumns(missing).select(*spark.table(table).columns)
     # An insert into a table follows this session setting only; without it every other hour would go.
     before = spark.conf.get(OVERWRITE_MODE)
     spark.conf.set(OVERWRITE_MODE, "dynamic")

@@ -162,9 +162,12 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frames_as_topic(frames: DataFrame) -> DataFrame:
-    """Feed frames as topic records: one keyless message per movement, stamped with the frame's receipt."""
-    return feed.feed_to_topic(frames, keep=("received_at",)).select(
+def frames_as_topic(frames: DataFrame, trace: str | None = None) -> DataFrame:
+    """Feed frames as topic records: one keyless message per movement, stamped with the frame's receipt.
+
+    With ``trace``, each message has a key of that name that holds its frame and its place in it.
+    """
+    return feed.feed_to_topic(frames, keep=("received_at",), trace=trace).select(
         F.lit("movements").alias("topic"),
         F.lit(0).alias("partition"),
         (F.shiftleft(F.col("frame_id").cast("long"), 24) + F.col("msg_index")).cast("long").alias("offset"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.operators import audits, facts, marts, overview, quality
+from railpulse.operators import audits, dwells, facts, marts, overview, quality, silences
 from railpulse.session import use_utc
 from railpulse.sources import tables
 
@@ -274,3 +274,15 @@ def partition_readiness(spark, data_dir, start=PERIOD_START, end=PERIOD_END) ->
     use_utc(spark)
     filed = tables.movements(spark, data_dir).select("dt", "hour")
     return audits.partition_readiness(spark, filed, start, end)
+
+
+def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past stretch in which the movement topic was silent for over an hour."""
+    use_utc(spark)
+    return silences.topic_outages(tables.topic_records(spark, data_dir))
+
+
+def dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per train and location, the first arrival, the first departure after it and the seconds between."""
+    use_utc(spark)
+    return dwells.dwell_times(tables.station_calls(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -62,6 +64,12 @@ MOVEMENT_PARTITIONED = StructType(
     MOVEMENT.fields + [StructField("dt", StringType()), StructField("hour", StringType())]
 )
 
+
+def movements_schema(extra: Iterable[str] = ()) -> StructType:
+    """The movements table with ``extra`` text fields between the movement record and its partition."""
+    return StructType(MOVEMENT.fields + [StructField(f, StringType()) for f in extra] + MOVEMENT_PARTITIONED.fields[-2:])
+
+
 COMPANY = StructType([StructField("toc_id", StringType()), StructField("company_name", StringType())])
 
 # One message of a feed frame: a header and a body of text fields. The body

@@ -101,9 +101,15 @@ def movement_json(fields: list[Column] | None = None) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def feed_to_topic(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One keyless topic message per movement message: frame, position and JSON ``value``."""
-    return normalize_movements(frames, keep).select("frame_id", "msg_index", *keep, movement_json().alias("value"))
+def feed_to_topic(frames: DataFrame, keep: tuple[str, ...] = (), trace: str | None = None) -> DataFrame:
+    """One keyless topic message per movement message: frame, position and JSON ``value``.
+
+    ``trace`` names a further key that holds the frame and the position.
+    """
+    fields = [F.col(f) for f in MOVEMENT_FIELDS]
+    if trace:
+        fields.append(F.concat_ws("-", "frame_id", "msg_index").alias(trace))
+    return normalize_movements(frames, keep).select("frame_id", "msg_index", *keep, movement_json(fields).alias("value"))
 
 
 def frame_message_types(frames: DataFrame) -> DataFrame:

@@ -33,3 +33,8 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured frames of the movement feed, each a JSON array of messages."""
     return read_table(spark, data_dir, "feed_frames")
+
+
+def station_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of trains that call at stations, in the columns of the movements table."""
+    return read_table(spark, data_dir, "station_calls")

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["movements", "operating_companies", "topic_records", "raw_lines", "feed_frames"]
+TABLES = ["movements", "operating_companies", "topic_records", "raw_lines", "feed_frames", "station_calls"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from railpulse.operators import audits, facts, marts, overview, quality
+from railpulse.operators import audits, dwells, facts, marts, overview, quality, silences
 from railpulse.plans import reports
 from tests import compare
 
@@ -57,6 +57,8 @@ PAIRS = {
     "unmatched_company_codes": (reports.unmatched_company_codes, audits.UNMATCHED_COMPANY_CODES_SQL),
     "company_code_fanout": (reports.company_code_fanout, audits.COMPANY_CODE_FANOUT_SQL),
     "off_route_flag_mismatch": (reports.off_route_flag_mismatch, audits.OFF_ROUTE_FLAG_MISMATCH_SQL),
+    "topic_outages": (reports.topic_outages, silences.TOPIC_OUTAGES_SQL),
+    "dwell_times": (reports.dwell_times, dwells.DWELL_TIMES_SQL),
     "train_day_summary": (reports.train_day_summary, audits.TRAIN_DAY_SUMMARY_SQL),
     "partition_readiness": (
         reports.partition_readiness,
