@@ -59,10 +59,12 @@ def _similar_pairs(lines: DataFrame) -> DataFrame:
     salts = [(0x9E3779B1 * (i + 1) & 0xFFFFFFFF) - (1 << 31) for i in range(ORDERINGS)]
     minima = hashes.groupBy("key").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{i}") for i, s in enumerate(salts)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in points)) for b, points in enumerate(_plane_lines())))
-    banded = minima.select("key", F.explode(bands).alias("band"))
+    banded = minima.select("key", F.explode(bands).alias("band")).repartition("band")
+    # Most bands hold one line. Counting them first leaves few rows to sort; both uses read the same shuffle,
+    # as long as they take the same columns.
+    sizes = banded.groupBy("band").agg(F.count("key").alias("size")).where("size > 1")
     first = F.expr("first_value(key) over (partition by band order by hash(key, band), key)")
-    banded = banded.withColumn("first", first).withColumn("size", F.expr("count(*) over (partition by band)"))
-    banded = stored(banded.where("size > 1"), "bands")
+    banded = stored(banded.join(sizes.hint("shuffle_hash"), "band").withColumn("first", first), "bands")
     pairs = banded.where("key != first").select(F.greatest("key", "first").alias("a"), F.least("key", "first").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
     sets = _sets(lines, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())

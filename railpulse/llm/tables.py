@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that outlive any executor.
     """
-    path = f"{workspace(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = workspace(df.sparkSession, name)
+    for own in _noted:
+        own.append(folder)
+    df.write.parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noted_tables() -> Iterator[list[str]]:
+    """Collect the folders of all work tables that are stored meanwhile."""
+    folders: list[str] = []
+    _noted.append(folders)
+    try:
+        yield folders
+    finally:
+        _noted.remove(folders)
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Remove work tables that this run stored."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
