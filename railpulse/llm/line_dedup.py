@@ -28,7 +28,7 @@ from railpulse.llm.tables import stored
 SIMILARITY = 0.8
 #: Up to nine characters from each word's beginning, and from every character of longer words that eight more follow.
 #: Text without spaces thus has a shingle at nearly every character, and an insertion changes only those around it.
-SHINGLE = r"(?s)(?=(.{1,9}))(?:\S(?=\S{8})|\S{1,8}\s*)"
+SHINGLE = r"(?s)(?=(.{1,9}+))\S(?:(?=\S{8}+)|\S{0,7}+\s*+)"
 ORDERINGS = 16
 WHITE_SPACE = " \t\r\f\v"
 #: Values of a first, coarse filter on keys, which bound what is broadcast.
