@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _col(c) -> Column:
@@ -52,7 +53,29 @@ def is_json_array(text) -> Column:
 def is_single_json_value(text) -> Column:
     """True when the text is exactly one standard JSON value of any kind."""
     t = _col(text)
-    return is_json_object(t) | (_one_value(t) & ~_starts_object(t) & F.try_parse_json(t).isNotNull())
+    # Objects and arrays may repeat a key, which the last parser refuses.
+    nested = F.coalesce(t.rlike(r"^[ \t\r\n]*[\[{]"), F.lit(False))
+    return is_json_object(t) | is_json_array(t) | (_one_value(t) & ~nested & F.try_parse_json(t).isNotNull())
+
+
+#: JSON text up to its next number; digits inside texts are passed over.
+_TO_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+
+
+def text_fields(text, schema: StructType) -> Column:
+    """The text fields of a JSON object, other values as their JSON text.
+
+    A number keeps its digits as written: '1e2' stays '1e2'. Spark's parser
+    would print it anew, so numbers are read as texts where there are any.
+    Those inside a nested object or array are printed anew.
+    """
+    t = _col(text)
+    plain = F.from_json(t, schema)
+    exact = F.from_json(F.regexp_replace(t, rf"(?s)\G({_TO_NUMBER})(-?[0-9][0-9.eE+-]*+)", '$1"$2"'), schema)
+    fields = [
+        F.when(plain[f.name].rlike(r"^[\[{]"), plain[f.name]).otherwise(exact[f.name]).alias(f.name) for f in schema.fields
+    ]
+    return F.when(t.rlike(rf"(?s)^{_TO_NUMBER}[0-9-]"), F.struct(*fields)).otherwise(plain)
 
 
 def reject_reason(value) -> Column:

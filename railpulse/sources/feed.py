@@ -28,8 +28,26 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     text only, so the parse itself runs once per frame.
     """
     elements = F.from_json("body", "array<string>")
-    messages = F.transform(elements, lambda e: F.from_json(e, FRAME_MESSAGE))
-    return frames.where(is_json_array("body")).withColumn("messages", messages)
+    # A text element loses its quotes here, so one that holds a message would pass for a message.
+    # Only frames in which some text begins like an object need the slower parse that tells them apart.
+    kinds = F.from_json("body", "array<variant>")
+    apart = F.zip_with(elements, kinds, lambda e, v: F.when(~_is_text(v), e))
+    elements = F.when(F.col("body").rlike(r'"(?:\s|\\[tnr])*(?:\{|\\u00)'), F.coalesce(apart, elements)).otherwise(elements)
+    return frames.where(is_json_array("body")).withColumn("messages", F.transform(elements, _message))
+
+
+def _is_text(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
+def _message(element: Column) -> Column:
+    """A message's header fields and its body as JSON text."""
+    message = F.from_json(element, FRAME_MESSAGE)
+    body = F.from_json(element, "body variant")["body"]
+    # A body that is a text keeps its quotes.
+    quoted = F.when(_is_text(body), F.to_json(body)).otherwise(message["body"])
+    text = F.when(element.rlike(r'"body"\s*:\s*"'), quoted).otherwise(message["body"])
+    return F.struct(message["header"].alias("header"), text.alias("body"))
 
 
 def explode_frames(frames: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.jsontext import reject_reason
+from railpulse.functions.jsontext import reject_reason, text_fields
 from railpulse.functions.times import event_time_choice, parse_instant, utc_date_text, utc_hour_text
 from railpulse.schemas import MOVEMENT_FIELDS, MOVEMENT_TEXT
 
@@ -40,7 +40,7 @@ def reject_messages(records: DataFrame) -> DataFrame:
 
 def decode_payload(payload) -> F.Column:
     """The 29 movement fields of a JSON object payload, all as text."""
-    return F.from_json(payload, MOVEMENT_TEXT)
+    return text_fields(payload, MOVEMENT_TEXT)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
