@@ -19,6 +19,9 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +52,11 @@ def _shingles(line: Column) -> Column:
 def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that holds more than white space, with a hash of its trimmed text."""
     rows = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    return rows.select("id", "line_no", F.trim("line", F.lit(WHITE_SPACE)).alias("line")).where("line != ''").withColumn("key", F.xxhash64("line"))
+    # Trimming spaces alone is far cheaper, and nearly always enough.
+    trimmed = F.trim("line")
+    odd_end = reduce(or_, (test(c) for c in WHITE_SPACE[1:] for test in (trimmed.startswith, trimmed.endswith)))
+    line = F.when(odd_end, F.trim("line", F.lit(WHITE_SPACE))).otherwise(trimmed)
+    return rows.select("id", "line_no", line.alias("line")).where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
 def _similar_pairs(lines: DataFrame) -> DataFrame:
