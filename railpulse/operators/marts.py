@@ -331,14 +331,12 @@ def late_minutes_by_company(fact: DataFrame, accuracy: int = 10_000) -> DataFram
     """How late LATE records are, per company: median, 90th percentile and worst minutes.
 
     ``timetable_variation`` is the feed's minutes off timetable, as text; rows
-    whose text is not a whole number are skipped. Percentiles use Spark's
+    whose text is not a whole number, or one beyond four bytes, are skipped. Percentiles use Spark's
     mergeable quantile summaries, so a company holding a large share of the
     records never gathers its values in one place; ``accuracy`` bounds the
     rank error at 1/accuracy of the group's rows.
     """
-    minutes = F.when(
-        F.col("timetable_variation").rlike(r"^-?[0-9]{1,9}$"), F.col("timetable_variation").cast("int")
-    )
+    minutes = F.when(F.col("timetable_variation").rlike(r"^-?[0-9]+\z"), F.col("timetable_variation").try_cast("int"))
     late = fact.where(_status() == LATE).withColumn("_minutes", minutes).where(F.col("_minutes").isNotNull())
     return late.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("late_count"),
