@@ -5,9 +5,10 @@ of its paragraphs' vectors modulo a power of two. The order of the paragraphs
 doesn't matter, and adding or removing one is an addition or a subtraction.
 
 A vector has two sections. Four 64-bit lanes, hashed from the whole paragraph,
-tell whether two documents have the same paragraphs. 256 lanes of 16 bits hold
+tell whether two documents have the same paragraphs. 256 lanes of 32 bits hold
 +1 or -1 for each run of three words inside the paragraph, and the angle
-between two such sums estimates how much text the documents share.
+between two such sums estimates how much text the documents share. No text that
+Spark can hold has enough words to overflow a lane.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LIKENESS_LANES = 256
 RUN_WORDS = 3
 #: Rows of one range of ids, which one task reads in order.
 RANGE_ROWS = 5000
+#: Where rows without an id stand in the order of ids.
+LOWEST = -(1 << 63)
 
 
 def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +45,7 @@ def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
     runs = mix(runs ^ U64(RUN_WORDS))
     signs = 1 - 2 * ((runs >> U64(32)) & U64(1)).astype(np.int64)
     likeness = np.bincount((runs % U64(LIKENESS_LANES)).astype(np.int64), signs, LIKENESS_LANES).astype(np.int64)
-    return identity, likeness.astype(np.uint16)
+    return identity, likeness.astype(np.uint32)
 
 
 def combine(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +62,14 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     """How much text two documents share, from 0 to 1; 1 only for equal fingerprints."""
     if (a[0] == b[0]).all() and (a[1] == b[1]).all():
         return 1.0
-    x, y = (v[1].view(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[1].view(np.int32).astype(np.float64) for v in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(max(x @ y / size, 0.0), 0.999999)) if size else 0.0
 
 
 def as_text(value: tuple[np.ndarray, np.ndarray]) -> str:
     """Hexadecimal identity lanes, a colon, then the likeness lanes in base 64."""
-    return f"{value[0].astype('>u8').tobytes().hex()}:{base64.b64encode(value[1].astype('<u2').tobytes()).decode()}"
+    return f"{value[0].astype('>u8').tobytes().hex()}:{base64.b64encode(value[1].astype('<u4').tobytes()).decode()}"
 
 
 def edited(text: str, following: str) -> str:
@@ -77,11 +80,11 @@ def edited(text: str, following: str) -> str:
 
 def _following_ranges(rows: DataFrame) -> np.ndarray:
     """The highest id of each range of about ``RANGE_ROWS`` documents, falling."""
-    total, high = rows.agg(F.count("*"), F.max("id")).first()
+    total, high = rows.agg(F.count("*"), F.max("place")).first()
     n = -(-total // RANGE_ROWS)
     if n < 2:
         return np.array([high or 0], dtype=np.int64)
-    cuts = rows.agg(F.percentile_approx("id", [i / n for i in range(1, n)], 20 * n)).first()[0]
+    cuts = rows.agg(F.percentile_approx("place", [i / n for i in range(1, n)], 20 * n)).first()[0]
     return np.array(sorted({*cuts, high}, reverse=True), dtype=np.int64)
 
 
@@ -93,13 +96,17 @@ def edited_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col:
     the id, ``n_chars``, the edited text's SHA-256, both fingerprints, and
     ``near_edited`` and ``near_next``, the likeness of the document's
     fingerprint to those of its edited text and of the next document. Null
-    texts count as empty. Ids must be unique and not null; other columns are
-    ignored, and an empty table gives an empty result.
+    texts count as empty. Every row has its own result: rows that share an id
+    follow each other in the order of their texts, and null ids come last. Other
+    columns are ignored, and an empty table gives an empty result.
 
     Documents are dealt out in ranges of ids. Each range also gets the first
     document of the range after it.
     """
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    key = F.col(id_col).cast("long")
+    rows = documents.select(
+        F.coalesce(key, F.lit(LOWEST)).alias("place"), key.alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
+    )
     tops = _following_ranges(rows)
 
     @F.pandas_udf("array<long>")
@@ -135,7 +142,7 @@ def edited_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col:
     names = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     spark_kinds = ["long", "long", "string", "string", "string", "double", "double"]
-    dealt = rows.withColumn("ranges", ranges_of("id")).select(F.posexplode("ranges").alias("guest", "range"), "id", "text")
-    ordered = dealt.repartition("range").sortWithinPartitions("range", "guest", F.desc("id"))
+    dealt = rows.withColumn("ranges", ranges_of("place")).select(F.posexplode("ranges").alias("guest", "range"), "place", "id", "text")
+    ordered = dealt.repartition("range").sortWithinPartitions("range", "guest", F.desc("place"), "text")
     schema = ", ".join(f"`{n}` {t}" for n, t in zip(names, spark_kinds, strict=True))
     return ordered.select("range", "guest", "id", "text").mapInArrow(compare, schema)
