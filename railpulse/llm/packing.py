@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +68,11 @@ class WordTokenizer:
     def ids(self, text: str) -> bytes:
         if not _ODD_SPACES.isdisjoint(text):
             return self._encode([text])[0]
-        # The tokenizer lowers case letter by letter, Python only the capital sigma by its place in the word.
-        words, known = (text if "\u03a3" in text else text.lower()).split(), self._known
+        # The tokenizer composes letters and accents, then lowers case. Where the order matters, that is left to it, as
+        # are capital sigmas: it lowers case letter by letter, Python those by their place in the word.
+        lower = text.lower()
+        same = "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
+        words, known = (lower if same else text).split(), self._known
         missing = set(words).difference(known)
         if missing:
             if len(known) > CACHED_WORDS:
