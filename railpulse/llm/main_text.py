@@ -4,11 +4,16 @@ Every piece of text on a page has a tag path from the root to its leaf. Over a
 page, the paths of the article hold long text with much punctuation in few
 pieces, and those of menus and notices hold short text without. For each path
 the characters and punctuation marks per piece are added up, smoothed over the
-neighbouring paths in page order, fused into one score, and compared with a
-threshold taken from the page itself. That finds where the article is; of the
-element that holds it, every piece of text is kept. Elements that never hold an article
-(menus, footers, adverts and so on) are left out first, and so are elements
-that a class, id or role names so, unless they hold most of the page's text.
+neighbouring paths in page order, and fused into one score, together with what
+the page says about the path: text in an article element counts for more, text
+in an element that is named like an advert or a comment section for less. Paths
+are then compared with a threshold taken from the page itself. Those above it
+are the article. What stands among them (titles, short lists) belongs to it too,
+unless it is marked as another part of the page.
+
+Names are only evidence: an article in an element called "widget" has so much
+more text than the rest of its page that it is found all the same. Menus,
+footers and controls that have HTML elements of their own are never read.
 """
 
 from __future__ import annotations
@@ -25,19 +30,19 @@ from pyspark.sql import functions as F
 _RAW = ("script", "style", "noscript", "template", "textarea", "title", "svg", "math", "iframe", "object", "canvas")
 #: Elements that hold no article text.
 _ASIDE = frozenset("nav footer aside button select option dialog menu label head".split())
-#: Elements that hold none either, unless most of the page's text is in them.
+#: Elements that seldom hold any.
 _DOUBTFUL = frozenset("header form fieldset".split())
-#: Words of class, id and role names that mark such parts on other elements.
+#: Words of class, id and role names that mark parts of a page that are no article text.
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
+    " commentlist cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
     " overlay pagination popup promo promoted promotion recommended related replies reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Words that may stand beside those in one name, as in "comment-list". Others, as in "has-sidebar", give it another meaning.
 _PART_NAMES = frozenset(
-    "area bar block bottom box buttons container form icons inner item items left link links list main message panel"
-    " primary right secondary section site text top wrap wrapper".split()
+    "area article bar block blog bottom box buttons container entry form icons inline inner item items left link links list"
+    " main message page panel post primary reader right secondary section site text thread top user wrap wrapper".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that only style the text around them.
@@ -65,6 +70,11 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
+#: What a path's score is multiplied by if it lies in a marked element, and by its zone (none, main, article).
+_MARKED_WEIGHT = 0.04
+_ZONE_WEIGHTS = (1.0, 3.0, 10.0)
+#: Share of the highest score that a path of the article has at least.
+_THRESHOLD = 0.3
 
 
 class _Block(NamedTuple):
@@ -198,32 +208,23 @@ def _parsed(page: str) -> tuple[_Elements, list[_Block]]:
     return elements, blocks
 
 
-def _without_marked(elements: _Elements, blocks: list[_Block]) -> list[_Block]:
-    """The blocks outside marked elements, and in those that hold most of the text.
-
-    Those stay marked if the page has text in an article element, or else in a
-    main one, and they stand outside it: an advert can be longer than the article.
-    """
-    marks, parents, zones = elements.marks, elements.parents, elements.zones
-    held: dict[int, int] = {}
-    total = zone = 0
-    for block in blocks:
-        size = max(len(block.text) - block.linked, 0)
-        total += size
-        mark = marks[block.element]
-        if not mark:
-            zone = max(zone, zones[block.element])
-        while mark:
-            held[mark] = held.get(mark, 0) + size
-            mark = marks[parents[mark]]
-    wrong = {mark for mark, size in held.items() if 2 * size > total and zones[mark] >= zone}
-
-    def stays(mark: int) -> bool:
-        while mark in wrong:
-            mark = marks[parents[mark]]
-        return not mark
-
-    return [block for block in blocks if stays(marks[block.element])]
+def _path_scores(elements: _Elements, blocks: list[_Block]) -> list[float]:
+    """The fused score of each block's tag path. Paths inside and outside marked elements are told apart."""
+    keys = [(elements.paths[b.element], bool(elements.marks[b.element])) for b in blocks]
+    paths: dict[tuple, list[float]] = {}
+    for key, block in zip(keys, blocks, strict=True):
+        sums = paths.setdefault(key, [0, 0, 0, 0])
+        sums[0] += max(len(block.text) - block.linked, 0)
+        sums[1] += len(_PUNCTUATION.findall(block.text))
+        sums[2] += 1
+        sums[3] = _ZONE_WEIGHTS[elements.zones[block.element]] * (_MARKED_WEIGHT if key[1] else 1)
+    ratios = [(characters / n, marks / n) for characters, marks, n, _ in paths.values()]
+    scores = {}
+    for i, (key, (*_, evidence)) in enumerate(paths.items()):
+        before, own, after = ratios[max(i - 1, 0)], ratios[i], ratios[min(i + 1, len(ratios) - 1)]
+        characters, marks = (0.25 * before[j] + 0.5 * own[j] + 0.25 * after[j] for j in (0, 1))
+        scores[key] = evidence * (characters * (1 + marks) * own[0]) ** 0.5
+    return [scores[key] for key in keys]
 
 
 def _article(elements: _Elements, blocks: list[_Block], found: list[int]) -> set[int]:
@@ -285,24 +286,15 @@ def _joined(blocks: list[_Block]) -> str:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by blank lines; empty if there are none."""
     elements, blocks = _parsed(page or "")
-    blocks = _without_marked(elements, blocks)
-    paths: dict[tuple[str, ...], list[int]] = {}
-    for element, _, text, linked in blocks:
-        sums = paths.setdefault(elements.paths[element], [0, 0, 0])
-        sums[0] += max(len(text) - linked, 0)
-        sums[1] += len(_PUNCTUATION.findall(text))
-        sums[2] += 1
-    if not paths:
+    if not blocks:
         return ""
-    ratios = [(characters / n, marks / n) for characters, marks, n in paths.values()]
-    smooth = [
-        tuple(0.25 * ratios[max(i - 1, 0)][j] + 0.5 * ratios[i][j] + 0.25 * ratios[min(i + 1, len(ratios) - 1)][j] for j in (0, 1))
-        for i in range(len(ratios))
-    ]
-    weight = [own[0] for own in paths.values()]
-    scores = {path: (c * (1 + m)) ** 0.5 * w**0.5 for path, (c, m), w in zip(paths, smooth, weight, strict=True)}
-    least = 0.3 * max(scores.values())
-    found = [i for i, block in enumerate(blocks) if scores[elements.paths[block.element]] >= least]
+    scores = _path_scores(elements, blocks)
+    least = _THRESHOLD * max(scores)
+    chosen = {i for i, score in enumerate(scores) if score >= least}
+    # What stands among the chosen blocks is part of the article, unless it is in a marked element without any of them.
+    marks = {0} | {elements.marks[blocks[i].element] for i in chosen}
+    near = [i for i, block in enumerate(blocks) if elements.marks[block.element] in marks]
+    blocks, found = [blocks[i] for i in near], [n for n, i in enumerate(near) if i in chosen]
     kept = _article(elements, blocks, found)
     return _joined([block for i, block in enumerate(blocks) if i in kept])
 
