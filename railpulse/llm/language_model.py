@@ -357,8 +357,8 @@ def log_probabilities(documents: DataFrame, learns: Column, id_col: str = "doc_i
                         pa.array(np.ones(last - first, np.int64)),
                         pa.array(add(held)),
                         pa.array(add(held & (lexicon.counts[at] > 0))),
-                        pa.array(add(held, logs[at])),
-                        pa.array(add(both, gains[np.roll(group, 1), group])),
+                        pa.array(add(held, logs[at]).astype(float)),
+                        pa.array(add(both, gains[np.roll(group, 1), group]).astype(float)),
                     ],
                     names=["id", "same", "copies", "tokens", "known", "base", "gain"],
                 )
