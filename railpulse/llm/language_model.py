@@ -39,14 +39,13 @@ CLASS_SHARE = 0.98
 SMOOTHING = 5.0
 MAX_SWEEPS = 12
 #: Bytes of text whose words' contexts are counted together before they are sent on.
-CONTEXT_BYTES = 1 << 24
+CONTEXT_BYTES = 1 << 22
 
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(0xE0D0F7E87)
 UNITS = OWN_UNITS + ENDING_UNITS
 #: In place of the class of a word that workers don't hold. A word without a class has ``CLASSES``.
 NOT_HELD = -1
-SPREAD = U64(0x9E3779B97F4A7C15)
 
 
 def _places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -253,7 +252,7 @@ def _pairs(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each token with the one before it if a worker lacks either, and counts of all other pairs of classes.
 
     The counts are of learning texts only and have ``times``. A word that workers
-    hold has its class; its hash is replaced by an arbitrary one, as the join with
+    hold has its class; its hash is replaced by a running number, as the join with
     the vocabulary needn't find it and would gather frequent words in one task.
     """
     names = ["id", "same", "learns", "before", "word", "before_class", "class", "times"]
@@ -271,7 +270,7 @@ def _pairs(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
                 counted = both & learns[text]
                 total += np.bincount(before[counted] % (CLASSES + 1) * (CLASSES + 1) + own[counted] % (CLASSES + 1), minlength=len(total))
                 rest = np.flatnonzero(~both)
-                spread = np.where(held, hashes * U64(2 * first + 3) + np.arange(len(hashes), dtype=np.uint64) * SPREAD, hashes)
+                spread = np.where(held, np.arange(len(hashes), dtype=np.uint64), hashes)
                 taken = pa.array(first + text[rest])
                 columns = [batch.column("id").take(taken), batch.column("same").take(taken), learns[text[rest]]]
                 columns += [np.roll(spread, 1)[rest].view(np.int64), spread[rest].view(np.int64), before[rest], own[rest]]
