@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.hashing import U64, Words, chunks
-from railpulse.llm.tables import run_bounds, stored
+from railpulse.llm.tables import noted_tables, remove_tables, run_bounds, stored
 
 CLASSES = 64
 #: Words that start on their own, and groups of endings in which the others start.
@@ -315,7 +315,8 @@ def log_probabilities(documents: DataFrame, learns: Column, id_col: str = "doc_i
         lexicon = Lexicon(np.array([END]), np.zeros(1, np.int64), np.array([CLASSES], np.int32))
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("same"), learns, text)
-    pairs = stored(_pairs(rows, lexicon), "pairs")
+    with noted_tables() as folders:
+        pairs = stored(_pairs(rows, lexicon), "pairs")
     own = vocabulary.select("word", "n", F.col("class").alias("joined_class"))
     former = vocabulary.select(F.col("word").alias("before"), F.col("class").alias("joined_before"))
     looked_up = pairs.where("times is null").join(own, "word", "left").join(former, "before", "left")
@@ -336,6 +337,7 @@ def log_probabilities(documents: DataFrame, learns: Column, id_col: str = "doc_i
     transitions = np.zeros((CLASSES + 1, CLASSES + 1))
     for r in counted.groupBy("before_class", "class").agg(F.sum("times").alias("times")).collect():
         transitions[r.before_class, r["class"]] = r.times
+    remove_tables(documents.sparkSession, folders)
     gains = class_gains(transitions[:-1, :-1], plain)
     logs = np.log10((lexicon.counts + 0.5) / divisor)
 
