@@ -8,8 +8,9 @@ vector can add no more than its length times the query's, so vectors that can't
 reach the k-th best score any more are out. The search stops on that proof,
 once few possible members are left, and rescores those exactly as integers.
 
-Each pair of a query block and an index block is one row that one task step
-works on, and only k candidates for each query and index block go on.
+A task holds one index block and a few groups of queries. Neither side is copied
+for the other or collected in one place, so memory stays the same however many
+vectors there are, and only k candidates for each query and index block go on.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from railpulse.llm.tables import stored
 
 SCALE = 256
 INDEX_BLOCK = 8192
+#: Queries scored at a time, in one row, and rows in a task.
 QUERY_BLOCK = 512
+QUERY_ROW = 8192
+TASK_ROWS = 4
 
 
 class ImpactIndex:
@@ -94,18 +98,8 @@ def top_k(
     rows = vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & finite)
     rows = rows.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks"))
     index = _blocks(rows.drop("asks"), INDEX_BLOCK, "index")
-    queries = _blocks(rows.where("asks").drop("asks"), QUERY_BLOCK, "queries")
-    n_queries = (queries.agg(F.max("block")).first()[0] or 0) + 1
-    n_index = (index.agg(F.max("block")).first()[0] or 0) + 1
-
-    # Every block of queries meets every block of the index once.
-    wide = index.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("asked"))
-    asked = queries.select(
-        F.col("block").alias("asked"),
-        F.col("ids").alias("query_ids"),
-        F.col("vectors").alias("query_vectors"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_index - 1))).alias("block"),
-    )
+    queries = _blocks(rows.where("asks").drop("asks"), QUERY_ROW, "queries")
+    n_index, n_queries = index.count(), queries.count()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = lambda data: np.frombuffer(data, dtype=np.int64)
@@ -113,17 +107,22 @@ def top_k(
             for row in batch.itertuples():
                 ids, query_ids = read(row.ids), read(row.query_ids)
                 block = ImpactIndex(ids, read(row.vectors).reshape(len(ids), -1))
-                found = block.top(query_ids, read(row.query_vectors).reshape(len(query_ids), -1), k)
-                yield pd.DataFrame(
-                    {
-                        "query_id": np.repeat(query_ids, [len(best) for best, _ in found]),
-                        "id": np.concatenate([best for best, _ in found]),
-                        "score": np.concatenate([scores for _, scores in found]),
-                    }
-                )
-
-    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = wide.join(asked, ["block", "asked"]).repartition(n_tasks, "block", "asked").select("ids", "vectors", "query_ids", "query_vectors")
+                asked = read(row.query_vectors).reshape(len(query_ids), -1)
+                for at in range(0, len(query_ids), QUERY_BLOCK):
+                    own = query_ids[at : at + QUERY_BLOCK]
+                    found = block.top(own, asked[at : at + QUERY_BLOCK], k)
+                    yield pd.DataFrame(
+                        {
+                            "query_id": np.repeat(own, [len(best) for best, _ in found]),
+                            "id": np.concatenate([best for best, _ in found]),
+                            "score": np.concatenate([scores for _, scores in found]),
+                        }
+                    )
+
+    # Every row of queries meets every block of the index once. A broadcast would put all queries in the driver's memory.
+    asked = queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    asked = asked.repartition(max(1, -(-n_queries // TASK_ROWS))).hint("shuffle_replicate_nl")
+    pairs = index.select("ids", "vectors").repartition(max(1, n_index)).crossJoin(asked)
     best = pairs.mapInPandas(search, "query_id long, id long, score long")
     rank = F.expr("row_number() over (partition by query_id order by score desc, id)")
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

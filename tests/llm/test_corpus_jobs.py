@@ -269,3 +269,10 @@ def test_all_stages_keep_rows_with_null_and_repeated_ids(spark, tmp_path):
     # Without line dedup before it, near-duplicate detection keeps one of the two equal rows.
     equal = spark.createDataFrame([rows[0], rows[-1], rows[-1]], docs.schema)
     assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, equal, "").collect()), key=str) == [rows[-1], rows[0]]
+
+
+def test_top_k_keeps_vectors_out_of_broadcasts(spark):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(200)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 20 * 5
