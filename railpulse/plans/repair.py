@@ -19,7 +19,7 @@ from railpulse.functions.times import utc_date_text, utc_hour_text
 from railpulse.operators.facts import bounded_broadcast
 from railpulse.plans.hourly import prepare_writes, read_processed, write_hours
 from railpulse.schemas import MOVEMENT, PARTITION_COLUMNS
-from railpulse.sources.raw_zone import batch_root, hour_path, path_exists, raw_files, read_lines
+from railpulse.sources.raw_zone import batch_root, file_lines, hour_path, path_exists, raw_files, read_lines
 
 #: An hour's lines are merged into one file for each so many bytes.
 FILE_BYTES = 128 * 1024 * 1024
@@ -119,7 +119,7 @@ def compact_raw_zone(spark: SparkSession, raw_root: str, file_bytes: int = FILE_
         sizes = sizes.withColumn("pieces", F.greatest(F.lit(1), F.floor(F.col("bytes") / file_bytes)))
 
         def merged(is_changed: Column, changed: DataFrame, root: str = root) -> DataFrame:
-            lines = read_lines(spark, root).withColumn("file_name", F.col("_metadata.file_name")).where(is_changed)
+            lines = file_lines(spark, root, [root], "\n").where(is_changed)
             piece = F.pmod(F.xxhash64("file_name"), F.col("pieces")).alias("piece")
             return lines.join(changed, PARTITION_COLUMNS).select("value", *PARTITION_COLUMNS, piece)
 
