@@ -31,7 +31,8 @@ from railpulse.llm.tables import stored
 SIMILARITY = 0.8
 #: Up to nine characters from each word's beginning, and from every character of longer words that eight more follow.
 #: Text without spaces thus has a shingle at nearly every character, and an insertion changes only those around it.
-SHINGLE = r"(?s)(?=(.{1,9}+))\S(?:(?=\S{8}+)|\S{0,7}+\s*+)"
+#: Nine single dots, and looking for a word's end only once, save time on each shingle.
+SHINGLE = r"(?s)(?=(.........|.+))\S(?:\S{0,7}+(?:\s+|(?!.))|)"
 ORDERINGS = 16
 WHITE_SPACE = " \t\r\f\v"
 #: Values of a first, coarse filter on keys, which bound what is broadcast.
@@ -59,6 +60,16 @@ def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select("id", "line_no", line.alias("line")).where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
+def _shared_bands(banded: DataFrame) -> DataFrame:
+    """The rows of bands that hold more than one line, with the band's ``size``; ``banded`` is partitioned by band.
+
+    Most bands hold one line, and counting them first leaves few rows to sort. Both uses read the same shuffle as long
+    as they take the same columns, so the smallest and largest key tell such bands: a count alone would not read keys.
+    """
+    sizes = banded.groupBy("band").agg(F.count("key").alias("size"), F.min("key").alias("low"), F.max("key").alias("high"))
+    return banded.join(sizes.where("low < high").select("band", "size").hint("shuffle_hash"), "band")
+
+
 def _similar_pairs(lines: DataFrame) -> DataFrame:
     """Verified pairs of similar but different lines, by their keys."""
     hashes = lines.select("key", F.explode(_shingles(F.col("line"))).alias("s")).select("key", F.hash("s").alias("h"))
@@ -67,11 +78,8 @@ def _similar_pairs(lines: DataFrame) -> DataFrame:
     minima = hashes.groupBy("key").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{i}") for i, s in enumerate(salts)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in points)) for b, points in enumerate(_plane_lines())))
     banded = minima.select("key", F.explode(bands).alias("band")).repartition("band")
-    # Most bands hold one line. Counting them first leaves few rows to sort; both uses read the same shuffle,
-    # as long as they take the same columns.
-    sizes = banded.groupBy("band").agg(F.count("key").alias("size")).where("size > 1")
     first = F.expr("first_value(key) over (partition by band order by hash(key, band), key)")
-    banded = stored(banded.join(sizes.hint("shuffle_hash"), "band").withColumn("first", first), "bands")
+    banded = stored(_shared_bands(banded).withColumn("first", first), "bands")
     pairs = banded.where("key != first").select(F.greatest("key", "first").alias("a"), F.least("key", "first").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
     sets = _sets(lines, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())

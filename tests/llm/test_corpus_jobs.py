@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from railpulse.llm import fingerprints, mixing
 from railpulse.llm.language_model import log_probabilities
-from railpulse.llm.line_dedup import SHINGLE, without_repeated_lines
+from railpulse.llm.line_dedup import SHINGLE, _shared_bands, without_repeated_lines
 from railpulse.llm.main_text import main_text, main_texts
 from railpulse.llm.near_duplicates import near_duplicates
 from railpulse.llm.packing import WordTokenizer, best_fit, packed
@@ -89,6 +89,13 @@ def test_lines_without_spaces_repeat_after_an_insertion(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: line, 2: "", 3: "", 4: line[::-1]}
 
 
+def test_bands_are_shuffled_once_to_find_those_of_several_lines(spark):
+    banded = spark.range(9).selectExpr("id as key", "xxhash64(least(id, 6)) as band").repartition("band")
+    found = _shared_bands(banded)
+    assert sorted((r.key, r.size) for r in found.collect()) == [(6, 3), (7, 3), (8, 3)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_among_lines_of_one_template(spark):
     rng = random.Random(11)
     word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
